@@ -1,0 +1,25 @@
+"""The fleet analyses agree with their SQL statements on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fleetlens import sqltext
+from fleetlens.plans import analyses, jobs
+from fleetlens.settings import report_as_of
+from tests.compare import assert_same_rows
+
+ANALYSES = [
+    "ingest_rate", "utilization_percentiles", "hottest_gpus", "xid_errors", "power_draw",
+    "power_draw_normalized", "memory_pressure", "underutilized_gpus", "thermal_throttling",
+    "recent_points", "fleet_labels", "latest_per_series", "gpu_minute_wide", "fleet_inventory",
+    "series_cardinality", "fleet_status_snapshot",
+]
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_matches_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    sql = sqltext.statement(analyses.__file__, name, report_as_of(spark))
+    n = assert_same_rows(df, sf001, sql)
+    assert n > 0
