@@ -1,0 +1,13 @@
+"""Size-checked broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# A broadcast side is copied to every executor; above this many rows we shuffle instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
+    return small.limit(max_rows + 1).count() <= max_rows

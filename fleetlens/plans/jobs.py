@@ -8,11 +8,23 @@ scratch folder come from the session (see :mod:`fleetlens.settings`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens import schema as S
+from fleetlens.operators import feeds as F_
+from fleetlens.operators import resource as R
+from fleetlens.operators import scrape as SC
+from fleetlens.operators.joins import fits_broadcast
+from fleetlens.operators.validate import with_reject_reason
 from fleetlens.plans import analyses as A
-from fleetlens.settings import report_as_of
-from fleetlens.sources.tables import read_table
+from fleetlens.plans import ingest as I
+from fleetlens.schema import METRICS_SCHEMA
+from fleetlens.settings import report_as_of, run_dir, service_identity
+from fleetlens.sources import metrics_table as MT
+from fleetlens.sources.tables import read_table, spread
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,3 +119,126 @@ def series_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 def fleet_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One status row per GPU at the report moment."""
     return A.fleet_status_snapshot(_metrics(spark, base_dir), as_of=report_as_of(spark))
+
+
+# -- Scrape ingest ----------------------------------------------------------------------
+
+
+def _scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread(read_table(spark, base_dir, "scrapes"))
+
+
+def _targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "scrape_targets")
+
+
+def parse_scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sample line of every landed scrape; malformed lines as reject rows."""
+    return SC.parse_scrapes(_scrapes(spark, base_dir))
+
+
+def keep_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed samples whose name matches the keep pattern, plus reject rows."""
+    return SC.keep_metrics(SC.parse_scrapes(_scrapes(spark, base_dir)))
+
+
+def attach_target_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept samples with each target's static labels overlaid."""
+    targets = _targets(spark, base_dir)
+    samples = SC.keep_metrics(SC.parse_scrapes(_scrapes(spark, base_dir)))
+    return SC.attach_target_labels(samples, targets, fits_broadcast(targets))
+
+
+def samples_to_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled samples as typed points (gauge, cumulative sum, or reject)."""
+    return SC.samples_to_metrics(attach_target_labels(spark, base_dir))
+
+
+def upsert_resource(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed points with the fleet's service name and namespace upserted on the resource."""
+    service, namespace = service_identity(spark)
+    out = R.upsert_resource(_metrics(spark, base_dir), service, namespace)
+    return out.select("record_id", F.col("resource.attributes").alias("resource_attributes"))
+
+
+def promote_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed points with time, date, service_name and record_id recomputed from the point."""
+    out = R.promote_columns(_metrics(spark, base_dir))
+    return out.select("record_id", "time", "date", "service_name", "name", "time_unix_nano")
+
+
+def validate_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed point with the first validation rule it breaks (NULL when valid)."""
+    return with_reject_reason(_metrics(spark, base_dir)).select("record_id", "name", "metric_type", "reject_reason")
+
+
+def write_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the landed points to a fresh date-partitioned table; rows per date afterwards."""
+    location = f"{run_dir(spark, 'write_metrics')}/metrics"
+    MT.create_metrics_table(spark, location)
+    MT.write_metrics(_metrics(spark, base_dir), location)
+    written = spark.read.schema(METRICS_SCHEMA).parquet(location)
+    return written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scan of the date-partitioned table: GPU utilization and temperature, last 6 hours, one service."""
+    location = f"{run_dir(spark, 'read_metrics')}/metrics"
+    MT.create_metrics_table(spark, location)
+    MT.write_metrics(_metrics(spark, base_dir), location)
+    service, _ = service_identity(spark)
+    rows = MT.read_metrics(
+        spark, location, names=[S.GPU_UTIL, S.GPU_TEMP], as_of=report_as_of(spark),
+        lookback=dt.timedelta(hours=6), service=service,
+    )
+    return rows.select("record_id", "time", "service_name", "name", F.col("gauge.value").alias("value"))
+
+
+def _scrape_run(spark: SparkSession, base_dir: str, job: str, dedupe: bool = False):
+    service, namespace = service_identity(spark)
+    staged = I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
+                             service=service, namespace=namespace)
+    run = I.prepare_run(spark, run_dir(spark, job))
+    counts = I.run_ingest(staged, run, dedupe=dedupe)
+    return run, counts
+
+
+def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points delivered and rejected (by reason) by one scrape ingest run."""
+    _, counts = _scrape_run(spark, base_dir, "ingest_counts")
+    return counts
+
+
+def scrape_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole scrape ingest into a fresh metrics table; the points written."""
+    run, _ = _scrape_run(spark, base_dir, "scrape_ingest")
+    return I.scrape_ingest_view(I.read_written(spark, run))
+
+
+def scrape_ingest_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scrape ingest with replay dedupe: each distinct point stored once."""
+    run, _ = _scrape_run(spark, base_dir, "scrape_ingest_deduped", dedupe=True)
+    return I.scrape_ingest_view(I.read_written(spark, run))
+
+
+def dedupe_replays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct record_id of the landed points."""
+    return F_.dedupe_replays(_metrics(spark, base_dir)).select(
+        "record_id", "time", "name", "service_name", "metric_type", F.col("gauge.value").alias("value")
+    )
+
+
+def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert-only merge of the landed points, run twice; the table holds each id once."""
+    location = f"{run_dir(spark, 'idempotent_append')}/metrics"
+    MT.create_metrics_table(spark, location)
+    batch = _metrics(spark, base_dir)
+    MT.insert_new_points(batch, location)
+    MT.insert_new_points(batch, location)
+    table = spark.read.schema(METRICS_SCHEMA).parquet(location)
+    return table.select("record_id", "time", "name", "service_name", F.col("gauge.value").alias("value"))
+
+
+def target_scrape_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scrape target: scrapes, failed scrapes, samples, malformed lines and last scrape."""
+    return F_.target_scrape_health(_scrapes(spark, base_dir), _targets(spark, base_dir))

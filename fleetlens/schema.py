@@ -112,6 +112,8 @@ METRICS_SCHEMA = T.StructType([
 
 METRICS_COLUMNS = [f.name for f in METRICS_SCHEMA.fields]
 
+STRING_MAP = T.MapType(_S, _S, True)
+
 # Landed inputs.
 SCRAPES_SCHEMA = T.StructType([_f("target", _S), _f("scrape_time", T.TimestampType()), _f("body", _S)])
 SCRAPE_TARGETS_SCHEMA = T.StructType([

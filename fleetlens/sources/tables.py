@@ -19,3 +19,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "otel_metrics")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    Landed text tables can be a handful of files, each one split; parsing
+    them is CPU-bound, so a round-robin repartition to the default
+    parallelism pays for itself. Large inputs already have more splits and
+    are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
