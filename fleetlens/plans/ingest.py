@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import otlp as O
 from fleetlens.operators import scrape as SC
 from fleetlens.operators.joins import fits_broadcast
 from fleetlens.operators.resource import promote_columns, upsert_resource
@@ -52,27 +52,26 @@ class IngestRun:
     rejects_location: str
 
 
-def run_ingest(staged: DataFrame, run: IngestRun, *, dedupe: bool = False) -> DataFrame:
-    """Write valid rows to the metrics table and rejects to quarantine; return counts per outcome.
+def run_ingest(staged: DataFrame, run: IngestRun, *, dedupe: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write valid rows to the metrics table and rejects to quarantine.
 
-    ``staged`` is persisted (memory, spilling to disk) so the parse runs once
-    for both writes; a lost executor's blocks are recomputed from lineage.
-    With ``dedupe`` the write is an insert-only merge on ``record_id``.
+    ``staged`` is checkpointed first (to the shared checkpoint folder), so
+    the parse runs once for both writes and for the returned frames, and a
+    lost executor does not send the job back to the raw input. With
+    ``dedupe`` the write is an insert-only merge on ``record_id``.
+
+    Returns ``(counts, valid)``: points per outcome, and the valid points
+    with any carried columns such as ``request_id``.
     """
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = staged.filter(F.col("reject_reason").isNull()).select(*METRICS_COLUMNS)
-        rejects = staged.filter(F.col("reject_reason").isNotNull())
-        if dedupe:
-            insert_new_points(valid, run.metrics_location)
-        else:
-            write_metrics(valid, run.metrics_location)
-        rejects.write.mode("append").parquet(run.rejects_location)
-        counts = ingest_counts(staged).collect()
-    finally:
-        staged.unpersist()
-    spark = staged.sparkSession
-    return spark.createDataFrame(counts, "outcome string, points bigint")
+    staged = staged.checkpoint(eager=True)
+    valid = staged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejects = staged.filter(F.col("reject_reason").isNotNull())
+    if dedupe:
+        insert_new_points(valid, run.metrics_location)
+    else:
+        write_metrics(valid, run.metrics_location)
+    rejects.write.mode("append").parquet(run.rejects_location)
+    return ingest_counts(staged), valid
 
 
 def ingest_counts(staged: DataFrame) -> DataFrame:
@@ -93,6 +92,25 @@ def read_written(spark: SparkSession, run: IngestRun) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA).parquet(run.metrics_location).select(*METRICS_COLUMNS)
 
 
+def otlp_points(requests: DataFrame, *, service: str, namespace: str) -> DataFrame:
+    """Landed OTLP/JSON requests -> metrics-table rows of all five kinds, with ``request_id``
+    and ``reject_reason``; a payload that is not valid JSON gives one reject row."""
+    points = O.points_to_table_rows(O.flatten_points(requests))
+    rows = points.unionByName(O.malformed_table_rows(requests))
+    rows = promote_columns(upsert_resource(rows, service, namespace))
+    return with_reject_reason(rows)
+
+
+def otlp_ingest_view(points: DataFrame) -> DataFrame:
+    """Ingested OTLP points with value (gauge and sum) and count (histograms, summaries) as columns."""
+    count = F.coalesce(F.col("histogram.count"), F.col("exponential_histogram.count"), F.col("summary.count"))
+    return points.select(
+        "record_id", "request_id", "time", "date", "service_name", "name", "description", "unit",
+        "metric_type", F.coalesce(F.col("gauge.value"), F.col("sum.value")).alias("value"),
+        count.alias("count"),
+    )
+
+
 def scrape_ingest_view(points: DataFrame) -> DataFrame:
     """Ingested scrape points with value and labels back as plain columns."""
     attrs = F.coalesce(F.col("gauge.attributes"), F.col("sum.attributes"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schema as S
 from fleetlens.operators import feeds as F_
+from fleetlens.operators import otlp as O
 from fleetlens.operators import resource as R
 from fleetlens.operators import scrape as SC
 from fleetlens.operators.joins import fits_broadcast
@@ -199,7 +200,7 @@ def _scrape_run(spark: SparkSession, base_dir: str, job: str, dedupe: bool = Fal
     staged = I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
                              service=service, namespace=namespace)
     run = I.prepare_run(spark, run_dir(spark, job))
-    counts = I.run_ingest(staged, run, dedupe=dedupe)
+    counts, _ = I.run_ingest(staged, run, dedupe=dedupe)
     return run, counts
 
 
@@ -242,3 +243,70 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_scrape_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scrape target: scrapes, failed scrapes, samples, malformed lines and last scrape."""
     return F_.target_scrape_health(_scrapes(spark, base_dir), _targets(spark, base_dir))
+
+
+# -- OTLP ingest ------------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread(read_table(spark, base_dir, "otlp_requests"))
+
+
+def flatten_otlp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every OTLP data point with metric, resource and scope fields; malformed payloads as rejects."""
+    return O.flatten_otlp(_requests(spark, base_dir))
+
+
+def flatten_otlp_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP gauge points with GPU labels."""
+    return O.flatten_gauges(_requests(spark, base_dir))
+
+
+def flatten_otlp_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP sum points with temporality and monotonicity."""
+    return O.flatten_sums(_requests(spark, base_dir))
+
+
+def flatten_otlp_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP explicit-bucket histogram points."""
+    return O.flatten_histograms(_requests(spark, base_dir))
+
+
+def flatten_otlp_exponential_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP exponential histogram points."""
+    return O.flatten_exponential_histograms(_requests(spark, base_dir))
+
+
+def flatten_otlp_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP summary points."""
+    return O.flatten_summaries(_requests(spark, base_dir))
+
+
+def flatten_otlp_exemplars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exemplars of OTLP points, one row each."""
+    return O.flatten_exemplars(_requests(spark, base_dir))
+
+
+def flatten_otlp_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resource and point attributes of OTLP requests as typed key-value rows."""
+    return O.flatten_attributes(_requests(spark, base_dir))
+
+
+def _otlp_run(spark: SparkSession, base_dir: str, job: str, dedupe: bool = False) -> DataFrame:
+    service, namespace = service_identity(spark)
+    staged = I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace)
+    run = I.prepare_run(spark, run_dir(spark, job))
+    _, valid = I.run_ingest(staged, run, dedupe=dedupe)
+    if dedupe:
+        valid = valid.dropDuplicates(["record_id"])
+    return I.otlp_ingest_view(valid)
+
+
+def otlp_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole OTLP ingest into a fresh metrics table; the points written, with their request."""
+    return _otlp_run(spark, base_dir, "otlp_ingest")
+
+
+def otlp_ingest_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OTLP ingest with replay dedupe: each distinct point stored once."""
+    return _otlp_run(spark, base_dir, "otlp_ingest_deduped", dedupe=True)
