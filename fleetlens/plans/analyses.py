@@ -188,10 +188,10 @@ def power_draw_normalized(metrics: DataFrame, *, as_of, lookback: dt.timedelta =
 def _framebuffer(metrics: DataFrame, as_of, lookback) -> DataFrame:
     """Newest FB_USED and FB_FREE per GPU, side by side per (host, gpu_uuid), with the used share."""
     rows = _labelled(_points(metrics, [S.FB_USED, S.FB_FREE], as_of, lookback), ["host", "gpu_uuid"])
-    return _framebuffer_from_latest(newest_per_key(rows, ["gpu_uuid", "name"], ["host"]), ["host", "gpu_uuid"])
+    return framebuffer_from_latest(newest_per_key(rows, ["gpu_uuid", "name"], ["host"]), ["host", "gpu_uuid"])
 
 
-def _framebuffer_from_latest(latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+def framebuffer_from_latest(latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     used = F.max(F.when(F.col("name") == S.FB_USED, F.col("value"))).alias("used_mib")
     free = F.max(F.when(F.col("name") == S.FB_FREE, F.col("value"))).alias("free_mib")
     wide = latest.groupBy(*keys).agg(used, free)
@@ -234,7 +234,7 @@ def underutilized_gpus(
     )
 
 
-def _throttle_candidates(rows: DataFrame) -> DataFrame:
+def throttle_candidates(rows: DataFrame) -> DataFrame:
     """Per (minute, host, cloud, gpu_uuid): the largest temperature and the largest SM clock."""
     return rows.groupBy(minute_of(F.col("time")).alias("minute"), "host", "cloud", "gpu_uuid").agg(
         F.max(F.when(F.col("name") == S.GPU_TEMP, F.col("value"))).alias("temp_c"),
@@ -258,7 +258,7 @@ def thermal_throttling(
     """GPU minutes above temp_c while every SM clock sample stayed below rated_mhz."""
     rows = _labelled(_points(metrics, [S.GPU_TEMP, S.SM_CLOCK], as_of, lookback), ["host", "cloud", "gpu_uuid"])
     return (
-        throttled_minutes(_throttle_candidates(rows), temp_c, rated_mhz)
+        throttled_minutes(throttle_candidates(rows), temp_c, rated_mhz)
         .select("cloud", "host", "gpu_uuid", "minute", "temp_c", "sm_clock_mhz")
         .orderBy(F.col("minute").desc(), F.col("temp_c").desc(), F.col("gpu_uuid").asc_nulls_first())
     )
@@ -385,7 +385,7 @@ def fleet_status_snapshot(
 
     hot = rows.filter(within(HOUR) & F.col("name").isin(S.GPU_TEMP, S.SM_CLOCK))
     throttled = (
-        throttled_minutes(_throttle_candidates(hot), temp_c, rated_mhz)
+        throttled_minutes(throttle_candidates(hot), temp_c, rated_mhz)
         .select("gpu_uuid").distinct().withColumn("throttled", F.lit(True))
     )
     return status.join(throttled, "gpu_uuid", "left").select(

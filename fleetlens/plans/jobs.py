@@ -26,6 +26,8 @@ from fleetlens.schema import METRICS_SCHEMA
 from fleetlens.settings import report_as_of, run_dir, service_identity
 from fleetlens.sources import metrics_table as MT
 from fleetlens.sources.tables import read_table, spread
+from fleetlens.streaming import ingest as SI
+from fleetlens.streaming import live as L
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,3 +312,103 @@ def otlp_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def otlp_ingest_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     """OTLP ingest with replay dedupe: each distinct point stored once."""
     return _otlp_run(spark, base_dir, "otlp_ingest_deduped", dedupe=True)
+
+
+# -- Streaming --------------------------------------------------------------------------
+
+
+def _scrape_pipeline(spark: SparkSession, base_dir: str):
+    service, namespace = service_identity(spark)
+    targets = _targets(spark, base_dir)
+    small = fits_broadcast(targets)
+
+    def pipeline(batch: DataFrame) -> DataFrame:
+        return I.scrape_points(spread(batch), targets, service=service, namespace=namespace,
+                               broadcast_targets=small)
+
+    return pipeline
+
+
+def _otlp_pipeline(spark: SparkSession):
+    service, namespace = service_identity(spark)
+
+    def pipeline(batch: DataFrame) -> DataFrame:
+        return I.otlp_points(spread(batch), service=service, namespace=namespace)
+
+    return pipeline
+
+
+def stream_ingest_run(
+    spark: SparkSession, base_dir: str, table: str, pipeline, folder: str, log_columns=()
+) -> SI.StreamTargets:
+    """Run a streaming ingest over the landed files until it has caught up; the paths it wrote."""
+    targets = SI.StreamTargets(
+        f"{folder}/metrics", f"{folder}/rejects",
+        f"{folder}/delivered" if log_columns else None, tuple(log_columns),
+    )
+    landed = SI.read_landing(spark, base_dir, table)
+    query = SI.start_ingest(landed, pipeline, targets, f"{folder}/checkpoint", available_now=True)
+    SI.run_until_caught_up(query)
+    return targets
+
+
+def scrape_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scrape ingest as a stream over the landed scrape files; the points it stored."""
+    folder = run_dir(spark, "scrape_stream_ingest")
+    out = stream_ingest_run(spark, base_dir, "scrapes", _scrape_pipeline(spark, base_dir), folder)
+    return I.scrape_ingest_view(I.read_written(spark, I.IngestRun(out.metrics_location, out.rejects_location)))
+
+
+OTLP_LOG_COLUMNS = (*S.METRICS_COLUMNS, "request_id")
+
+
+def otlp_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The OTLP ingest as a stream over the landed request files; the points it delivered."""
+    folder = run_dir(spark, "otlp_stream_ingest")
+    out = stream_ingest_run(spark, base_dir, "otlp_requests", _otlp_pipeline(spark), folder, OTLP_LOG_COLUMNS)
+    delivered = spark.read.parquet(out.log_location)
+    return I.otlp_ingest_view(delivered)
+
+
+def _live(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    view = L.VIEWS[name]
+    folder = run_dir(spark, name)
+    query = L.start_live_view(view, L.metrics_stream(spark, base_dir), f"{folder}/results",
+                              f"{folder}/checkpoint", available_now=True)
+    SI.run_until_caught_up(query)
+    return L.read_live_view(spark, view, f"{folder}/results")
+
+
+def live_ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct metric names per minute, kept current as points stream in."""
+    return _live(spark, base_dir, "live_ingest_rate")
+
+
+def live_power_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Power per cloud and minute (sum of samples / 1000), kept current."""
+    return _live(spark, base_dir, "live_power_draw")
+
+
+def live_thermal_throttling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Throttled GPU minutes, kept current."""
+    return _live(spark, base_dir, "live_thermal_throttling")
+
+
+def live_xid_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest XID code and affected GPUs per cloud, region and day, kept current."""
+    return _live(spark, base_dir, "live_xid_errors")
+
+
+def live_utilization_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact utilization percentiles per cloud, region and hour, kept current."""
+    return _live(spark, base_dir, "live_utilization_percentiles")
+
+
+def live_hottest_gpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 10 GPUs by newest temperature, kept current."""
+    return _live(spark, base_dir, "live_hottest_gpus")
+
+
+def live_memory_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GPUs with more than 80% framebuffer used, kept current."""
+    return _live(spark, base_dir, "live_memory_pressure")
