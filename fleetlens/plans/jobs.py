@@ -242,6 +242,26 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select("record_id", "time", "name", "service_name", F.col("gauge.value").alias("value"))
 
 
+def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed table, the scrape ingest and the OTLP ingest combined into one feed of points."""
+    service, namespace = service_identity(spark)
+    folder = run_dir(spark, "merge_feeds")
+    scrape_run = I.prepare_run(spark, f"{folder}/scrape")
+    I.run_ingest(I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
+                                 service=service, namespace=namespace), scrape_run)
+    otlp_run = I.prepare_run(spark, f"{folder}/otlp")
+    I.run_ingest(I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace), otlp_run)
+    merged = F_.merge_feeds({
+        "landed": _metrics(spark, base_dir),
+        "scrape": I.read_written(spark, scrape_run),
+        "otlp": I.read_written(spark, otlp_run),
+    })
+    return merged.select(
+        "feed", "time", "date", "service_name", "name", "metric_type",
+        F.coalesce(F.col("gauge.value"), F.col("sum.value")).alias("value"),
+    )
+
+
 def target_scrape_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scrape target: scrapes, failed scrapes, samples, malformed lines and last scrape."""
     return F_.target_scrape_health(_scrapes(spark, base_dir), _targets(spark, base_dir))

@@ -71,7 +71,8 @@ def read_metrics(
     """Scan the table by metric names, time window and service.
 
     The time bound also becomes a ``date`` bound, which prunes date folders
-    (Spark does not infer one from the other).
+    (Spark does not infer one from the other). The null-date folder is always
+    scanned: points landed without a date still count when their time matches.
     """
     df = spark.read.schema(METRICS_SCHEMA).parquet(location).select(*METRICS_COLUMNS)
     if names is not None:
@@ -81,9 +82,11 @@ def read_metrics(
         if lookback is not None:
             start = moment - lookback
             df = df.filter(trailing_window(F.col("time"), moment, lookback))
-            df = df.filter((F.col("date") >= F.lit(start.date())) & (F.col("date") <= F.lit(moment.date())))
+            in_days = (F.col("date") >= F.lit(start.date())) & (F.col("date") <= F.lit(moment.date()))
         else:
-            df = df.filter((F.col("time") <= ts_literal(moment)) & (F.col("date") <= F.lit(moment.date())))
+            df = df.filter(F.col("time") <= ts_literal(moment))
+            in_days = F.col("date") <= F.lit(moment.date())
+        df = df.filter(in_days | F.col("date").isNull())
     if service is not None:
         df = df.filter(F.col("service_name") == service)
     return df
