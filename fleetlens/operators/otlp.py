@@ -6,9 +6,11 @@ strings and are declared as strings, then cast, since a LONG field would
 turn them into NULL. Attribute values that are arrays or key-value lists are
 kept as raw JSON text (they may nest without limit, which a struct cannot).
 
-All five point kinds are mapped onto one superset struct with ``transform``
-and exploded together, so the payload is parsed and exploded once whatever
-mix of kinds it holds. Everything is per-row and narrow: no shuffle.
+All five point kinds share one superset point struct, so a metric's points
+are picked with ``coalesce`` and exploded together: each payload is parsed
+once and exploded once whatever mix of kinds it holds, and malformed
+payloads travel through the same pass as marker rows. Everything is per-row
+and narrow: no shuffle.
 """
 
 from __future__ import annotations
@@ -38,32 +40,26 @@ EXEMPLARS_JSON = T.ArrayType(_st(
     ("filteredAttributes", KEY_VALUES), ("timeUnixNano", _S), ("asDouble", _D), ("asInt", _S),
     ("spanId", _S), ("traceId", _S),
 ))
-_POINT_BASE = [("attributes", KEY_VALUES), ("startTimeUnixNano", _S), ("timeUnixNano", _S),
-               ("flags", _I)]
-NUMBER_POINT = _st(*_POINT_BASE, ("asDouble", _D), ("asInt", _S), ("exemplars", EXEMPLARS_JSON))
-HISTOGRAM_POINT = _st(
-    *_POINT_BASE, ("count", _S), ("sum", _D), ("bucketCounts", T.ArrayType(_S)),
-    ("explicitBounds", T.ArrayType(_D)), ("exemplars", EXEMPLARS_JSON), ("min", _D), ("max", _D),
-)
 _BUCKETS = _st(("offset", _I), ("bucketCounts", T.ArrayType(_S)))
-EXP_HISTOGRAM_POINT = _st(
-    *_POINT_BASE, ("count", _S), ("sum", _D), ("scale", _I), ("zeroCount", _S),
-    ("positive", _BUCKETS), ("negative", _BUCKETS), ("exemplars", EXEMPLARS_JSON),
-    ("min", _D), ("max", _D), ("zeroThreshold", _D),
-)
-SUMMARY_POINT = _st(
-    *_POINT_BASE, ("count", _S), ("sum", _D),
-    ("quantileValues", T.ArrayType(_st(("quantile", _D), ("value", _D)))),
+QUANTILES = T.ArrayType(_st(("quantile", _D), ("value", _D)))
+# One superset struct for the data points of every kind: a field a kind does
+# not have simply stays NULL, and all kinds share one type, so a metric's
+# points are picked with ``coalesce`` and exploded without per-point lambdas.
+DATA_POINT = _st(
+    ("attributes", KEY_VALUES), ("startTimeUnixNano", _S), ("timeUnixNano", _S), ("flags", _I),
+    ("asDouble", _D), ("asInt", _S), ("exemplars", EXEMPLARS_JSON),
+    ("count", _S), ("sum", _D), ("bucketCounts", T.ArrayType(_S)), ("explicitBounds", T.ArrayType(_D)),
+    ("min", _D), ("max", _D), ("scale", _I), ("zeroCount", _S), ("positive", _BUCKETS),
+    ("negative", _BUCKETS), ("zeroThreshold", _D), ("quantileValues", QUANTILES),
 )
+_POINTS = T.ArrayType(DATA_POINT)
 METRIC = _st(
     ("name", _S), ("description", _S), ("unit", _S), ("metadata", KEY_VALUES),
-    ("gauge", _st(("dataPoints", T.ArrayType(NUMBER_POINT)))),
-    ("sum", _st(("dataPoints", T.ArrayType(NUMBER_POINT)), ("aggregationTemporality", _S),
-                ("isMonotonic", _B))),
-    ("histogram", _st(("dataPoints", T.ArrayType(HISTOGRAM_POINT)), ("aggregationTemporality", _S))),
-    ("exponentialHistogram", _st(("dataPoints", T.ArrayType(EXP_HISTOGRAM_POINT)),
-                                 ("aggregationTemporality", _S))),
-    ("summary", _st(("dataPoints", T.ArrayType(SUMMARY_POINT)))),
+    ("gauge", _st(("dataPoints", _POINTS))),
+    ("sum", _st(("dataPoints", _POINTS), ("aggregationTemporality", _S), ("isMonotonic", _B))),
+    ("histogram", _st(("dataPoints", _POINTS), ("aggregationTemporality", _S))),
+    ("exponentialHistogram", _st(("dataPoints", _POINTS), ("aggregationTemporality", _S))),
+    ("summary", _st(("dataPoints", _POINTS))),
 )
 SCOPE_METRICS = _st(
     ("scope", _st(("name", _S), ("version", _S), ("attributes", KEY_VALUES), ("droppedAttributesCount", _I))),
@@ -168,108 +164,100 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _unified(kind: str, points: Column, metric: Column) -> Column:
-    """Map one kind's data points onto the superset point struct."""
-    is_number = kind in ("gauge", "sum")
-
-    def one(p: Column) -> Column:
-        def field(name: str, dtype: T.DataType | str) -> Column:
-            present = {
-                "gauge": NUMBER_POINT, "sum": NUMBER_POINT, "histogram": HISTOGRAM_POINT,
-                "exponentialHistogram": EXP_HISTOGRAM_POINT, "summary": SUMMARY_POINT,
-            }[kind].fieldNames()
-            return p[name] if name in present else F.lit(None).cast(dtype)
-
-        return F.struct(
-            F.lit(KINDS[kind]).alias("metric_type"),
-            p["attributes"].alias("attributes"),
-            to_long(p["startTimeUnixNano"]).alias("start_time_unix_nano"),
-            to_long(p["timeUnixNano"]).alias("time_unix_nano"),
-            F.coalesce(p["flags"], F.lit(0)).alias("flags"),
-            (number_value(p) if is_number else F.lit(None).cast("double")).alias("value"),
-            field("exemplars", EXEMPLARS_JSON).alias("exemplars"),
-            (F.lit(None).cast("long") if is_number else to_long(p["count"])).alias("count"),
-            field("sum", "double").alias("sum"),
-            field("bucketCounts", T.ArrayType(_S)).alias("bucket_counts"),
-            field("explicitBounds", T.ArrayType(_D)).alias("explicit_bounds"),
-            field("min", "double").alias("min"),
-            field("max", "double").alias("max"),
-            field("scale", "int").alias("scale"),
-            field("zeroCount", "string").alias("zero_count"),
-            field("positive", _BUCKETS).alias("positive"),
-            field("negative", _BUCKETS).alias("negative"),
-            field("zeroThreshold", "double").alias("zero_threshold"),
-            field("quantileValues", T.ArrayType(_st(("quantile", _D), ("value", _D)))).alias("quantile_values"),
-            (temporality(metric[kind]["aggregationTemporality"]) if kind != "summary" and kind != "gauge"
-             else F.lit(None).cast("string")).alias("aggregation_temporality"),
-            (F.coalesce(metric["sum"]["isMonotonic"], F.lit(False)) if kind == "sum"
-             else F.lit(None).cast("boolean")).alias("is_monotonic"),
-        )
-
-    return F.transform(F.coalesce(points, F.array()), one)
-
-
-def _all_points(metric: Column) -> Column:
-    parts = [_unified(kind, metric[kind]["dataPoints"], metric) for kind in KINDS]
-    return F.concat(*parts)
-
-
-def flatten_points(requests: DataFrame) -> DataFrame:
+def _metric_type(m: Column) -> Column:
+    expr = None
+    for field, kind in KINDS.items():
+        cond = m[field].isNotNull()
+        expr = F.when(cond, F.lit(kind)) if expr is None else expr.when(cond, F.lit(kind))
+    return expr
+
+
+def _marker(dtype: T.DataType) -> Column:
+    return F.array(F.lit(None).cast(dtype))
+
+
+def flatten_points(requests: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """One row per data point of every kind in every resource and scope of each parsable payload.
 
     Output keeps the request, resource, scope and metric fields next to a
-    ``point`` struct; malformed payloads give no rows here (see :func:`flatten_otlp`).
+    ``point`` struct. With ``keep_malformed``, a payload that is not valid
+    JSON gives one row with ``_malformed`` set and everything else NULL, from
+    the same single parse.
     """
-    parsed = parse_requests(requests).filter(~F.col("_malformed"))
-    rms = parsed.select("request_id", "received_at", F.explode("_req.resourceMetrics").alias("rm"))
-    sms = rms.select(
-        "request_id", "received_at",
+    parsed = parse_requests(requests)
+    if not keep_malformed:
+        parsed = parsed.filter(~F.col("_malformed"))
+    bad = F.col("_malformed")
+
+    def level(values: Column, dtype: T.DataType) -> Column:
+        # explode_outer plus a filter, rather than explode: Spark would infer a
+        # not-null filter from explode and push a second JSON parse below the
+        # repartition that spreads the requests over the cores.
+        return F.explode_outer(F.when(bad, _marker(dtype)).otherwise(values))
+
+    def present(df: DataFrame, column: str) -> DataFrame:
+        return df.filter(F.col(column).isNotNull() | bad)
+
+    rms = present(parsed.select(
+        "request_id", "received_at", "_malformed",
+        level(F.col("_req.resourceMetrics"), RESOURCE_METRICS).alias("rm"),
+    ), "rm")
+    sms = present(rms.select(
+        "request_id", "received_at", "_malformed",
         F.col("rm.resource").alias("resource"), F.col("rm.schemaUrl").alias("resource_schema_url"),
-        F.explode("rm.scopeMetrics").alias("sm"),
-    )
-    ms = sms.select(
-        "request_id", "received_at", "resource", "resource_schema_url",
+        level(F.col("rm.scopeMetrics"), SCOPE_METRICS).alias("sm"),
+    ), "sm")
+    ms = present(sms.select(
+        "request_id", "received_at", "_malformed", "resource", "resource_schema_url",
         F.col("sm.scope").alias("scope"), F.col("sm.schemaUrl").alias("metric_schema_url"),
-        F.explode("sm.metrics").alias("m"),
-    )
-    with_points = ms.select(
-        "request_id", "received_at", "resource", "resource_schema_url", "scope", "metric_schema_url",
-        F.col("m.name").alias("name"), F.col("m.description").alias("description"),
-        F.col("m.unit").alias("unit"), F.col("m.metadata").alias("metadata"),
-        _all_points(F.col("m")).alias("_points"),
-    )
-    return with_points.select("*", F.explode("_points").alias("point")).drop("_points")
+        level(F.col("sm.metrics"), METRIC).alias("m"),
+    ), "m")
+    m = F.col("m")
+    points = F.coalesce(*[m[field]["dataPoints"] for field in KINDS])
+    temporality_code = F.coalesce(*[m[f]["aggregationTemporality"] for f in ("sum", "histogram", "exponentialHistogram")])
+    kind = _metric_type(m)
+    return ms.select(
+        "request_id", "received_at", "_malformed", "resource", "resource_schema_url", "scope", "metric_schema_url",
+        m["name"].alias("name"), m["description"].alias("description"), m["unit"].alias("unit"),
+        m["metadata"].alias("metadata"),
+        kind.alias("metric_type"),
+        F.when(kind.isin("sum", "histogram", "exponential_histogram"), temporality(temporality_code))
+        .alias("aggregation_temporality"),
+        F.when(kind == "sum", F.coalesce(m["sum"]["isMonotonic"], F.lit(False))).alias("is_monotonic"),
+        level(points, DATA_POINT).alias("point"),
+    ).filter(F.col("point").isNotNull() | bad)
+
+
+def _time(field: str) -> Column:
+    return to_long(F.col(f"point.{field}"))
 
 
 def flatten_otlp(requests: DataFrame) -> DataFrame:
     """Every data point with metric, resource and scope fields; malformed payloads as reject rows."""
-    points = flatten_points(requests).select(
-        "request_id", "name", "description", "unit",
-        F.col("point.metric_type").alias("metric_type"),
-        F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.start_time_unix_nano").alias("start_time_unix_nano"),
+    rows = flatten_points(requests, keep_malformed=True)
+    bad = F.col("_malformed")
+    return rows.select(
+        "request_id", "name", "description", "unit", "metric_type",
+        _time("timeUnixNano").alias("time_unix_nano"),
+        _time("startTimeUnixNano").alias("start_time_unix_nano"),
         attribute_text(F.col("resource.attributes"), S.SERVICE_NAME_KEY).alias("resource_service"),
         F.col("scope.name").alias("scope_name"), F.col("scope.version").alias("scope_version"),
-        F.coalesce(F.size("point.attributes"), F.lit(0)).cast("int").alias("attribute_count"),
-        F.lit(None).cast("string").alias("reject_reason"),
+        F.when(~bad, F.coalesce(F.size("point.attributes"), F.lit(0))).cast("int").alias("attribute_count"),
+        F.when(bad, F.lit(MALFORMED_PAYLOAD)).alias("reject_reason"),
     )
-    bad = parse_requests(requests).filter(F.col("_malformed")).select(
-        "request_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in points.schema.fields[1:-1]],
-        F.lit(MALFORMED_PAYLOAD).alias("reject_reason"),
-    )
-    return points.unionByName(bad)
 
 
 def _of_kind(requests: DataFrame, metric_type: str) -> DataFrame:
-    return flatten_points(requests).filter(F.col("point.metric_type") == metric_type)
+    return flatten_points(requests).filter(F.col("metric_type") == metric_type)
 
 
 def flatten_gauges(requests: DataFrame) -> DataFrame:
     """Gauge points with integer values as doubles and the GPU labels extracted."""
     attrs = F.col("point.attributes")
     return _of_kind(requests, "gauge").select(
-        "request_id", "name", F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.value").alias("value"), F.col("point.flags").alias("flags"),
+        "request_id", "name", _time("timeUnixNano").alias("time_unix_nano"),
+        number_value(F.col("point")).alias("value"),
+        F.coalesce(F.col("point.flags"), F.lit(0)).alias("flags"),
         attribute_text(attrs, "uuid").alias("gpu_uuid"),
         attribute_text(attrs, "gpu").alias("gpu_idx"),
         attribute_text(attrs, "Hostname").alias("host"),
@@ -281,11 +269,10 @@ def flatten_sums(requests: DataFrame) -> DataFrame:
     """Sum points with temporality and monotonicity."""
     return _of_kind(requests, "sum").select(
         "request_id", "name",
-        F.col("point.start_time_unix_nano").alias("start_time_unix_nano"),
-        F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.value").alias("value"),
-        F.col("point.aggregation_temporality").alias("aggregation_temporality"),
-        F.col("point.is_monotonic").alias("is_monotonic"),
+        _time("startTimeUnixNano").alias("start_time_unix_nano"),
+        _time("timeUnixNano").alias("time_unix_nano"),
+        number_value(F.col("point")).alias("value"),
+        "aggregation_temporality", "is_monotonic",
         attribute_text(F.col("point.attributes"), "uuid").alias("gpu_uuid"),
     )
 
@@ -297,46 +284,45 @@ def _longs(texts: Column) -> Column:
 def flatten_histograms(requests: DataFrame) -> DataFrame:
     """Explicit-bucket histogram points."""
     return _of_kind(requests, "histogram").select(
-        "request_id", "name", F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.count").alias("count"), F.col("point.sum").alias("sum"),
+        "request_id", "name", _time("timeUnixNano").alias("time_unix_nano"),
+        _time("count").alias("count"), F.col("point.sum").alias("sum"),
         F.col("point.min").alias("min"), F.col("point.max").alias("max"),
-        _longs(F.col("point.bucket_counts")).alias("bucket_counts"),
-        F.coalesce(F.col("point.explicit_bounds"), F.array().cast(T.ArrayType(_D))).alias("explicit_bounds"),
-        F.col("point.aggregation_temporality").alias("aggregation_temporality"),
+        _longs(F.col("point.bucketCounts")).alias("bucket_counts"),
+        F.coalesce(F.col("point.explicitBounds"), F.array().cast(T.ArrayType(_D))).alias("explicit_bounds"),
+        "aggregation_temporality",
     )
 
 
 def flatten_exponential_histograms(requests: DataFrame) -> DataFrame:
     """Exponential histogram points with scale, zero bucket and both bucket sets."""
     return _of_kind(requests, "exponential_histogram").select(
-        "request_id", "name", F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.count").alias("count"), F.col("point.sum").alias("sum"),
-        F.col("point.scale").alias("scale"), to_long(F.col("point.zero_count")).alias("zero_count"),
-        F.coalesce(F.col("point.zero_threshold"), F.lit(0.0)).alias("zero_threshold"),
+        "request_id", "name", _time("timeUnixNano").alias("time_unix_nano"),
+        _time("count").alias("count"), F.col("point.sum").alias("sum"),
+        F.col("point.scale").alias("scale"), _time("zeroCount").alias("zero_count"),
+        F.coalesce(F.col("point.zeroThreshold"), F.lit(0.0)).alias("zero_threshold"),
         F.coalesce(F.col("point.positive.offset"), F.lit(0)).alias("positive_offset"),
         _longs(F.col("point.positive.bucketCounts")).alias("positive_bucket_counts"),
         F.coalesce(F.col("point.negative.offset"), F.lit(0)).alias("negative_offset"),
         _longs(F.col("point.negative.bucketCounts")).alias("negative_bucket_counts"),
         F.col("point.min").alias("min"), F.col("point.max").alias("max"),
-        F.col("point.aggregation_temporality").alias("aggregation_temporality"),
+        "aggregation_temporality",
     )
 
 
 def flatten_summaries(requests: DataFrame) -> DataFrame:
     """Summary points with count, sum and quantile values in the sent order."""
-    qtype = T.ArrayType(_st(("quantile", _D), ("value", _D)))
     return _of_kind(requests, "summary").select(
-        "request_id", "name", F.col("point.time_unix_nano").alias("time_unix_nano"),
-        F.col("point.count").alias("count"), F.col("point.sum").alias("sum"),
-        F.coalesce(F.col("point.quantile_values"), F.array().cast(qtype)).alias("quantile_values"),
+        "request_id", "name", _time("timeUnixNano").alias("time_unix_nano"),
+        _time("count").alias("count"), F.col("point.sum").alias("sum"),
+        F.coalesce(F.col("point.quantileValues"), F.array().cast(QUANTILES)).alias("quantile_values"),
     )
 
 
 def flatten_exemplars(requests: DataFrame) -> DataFrame:
     """One row per exemplar of any point, linking a sample to its trace and span."""
     points = flatten_points(requests).select(
-        "request_id", "name", F.col("point.metric_type").alias("metric_type"),
-        F.col("point.time_unix_nano").alias("point_time_unix_nano"),
+        "request_id", "name", "metric_type",
+        _time("timeUnixNano").alias("point_time_unix_nano"),
         F.explode("point.exemplars").alias("e"),
     )
     return points.select(
@@ -398,64 +384,63 @@ def _exemplars_table(exemplars: Column) -> Column:
 
 
 def points_to_table_rows(points: DataFrame) -> DataFrame:
-    """Flattened points -> rows of the metrics table, plus ``request_id`` and ``reject_reason``."""
+    """Flattened points (malformed payloads included) -> rows of the metrics table,
+    plus ``request_id`` and ``reject_reason``."""
     p = F.col("point")
-    kind = p["metric_type"]
+    kind = F.col("metric_type")
     attrs = attributes_json(p["attributes"])
     exemplars = _exemplars_table(p["exemplars"])
-    buckets = F.transform(p["bucket_counts"], to_long)
+    flags = F.coalesce(p["flags"], F.lit(0))
+    value = number_value(p)
+    count = to_long(p["count"])
+    temporality_ = F.col("aggregation_temporality")
 
     def side(b: Column) -> Column:
         return F.when(b.isNotNull(), F.struct(b["offset"].alias("offset"),
                                               F.transform(b["bucketCounts"], to_long).alias("bucket_counts")))
 
     structs = {
-        "gauge": F.struct(p["value"], exemplars.alias("exemplars"), attrs.alias("attributes"), p["flags"]),
-        "sum": F.struct(p["value"], exemplars.alias("exemplars"), attrs.alias("attributes"), p["flags"],
-                        p["aggregation_temporality"], p["is_monotonic"]),
+        "gauge": F.struct(value.alias("value"), exemplars.alias("exemplars"), attrs.alias("attributes"),
+                          flags.alias("flags")),
+        "sum": F.struct(value.alias("value"), exemplars.alias("exemplars"), attrs.alias("attributes"),
+                        flags.alias("flags"), temporality_, F.col("is_monotonic")),
         "histogram": F.struct(
-            p["count"], p["sum"], buckets.alias("bucket_counts"), p["explicit_bounds"],
-            exemplars.alias("exemplars"), attrs.alias("attributes"), p["flags"], p["min"], p["max"],
-            p["aggregation_temporality"]),
+            count.alias("count"), p["sum"], F.transform(p["bucketCounts"], to_long).alias("bucket_counts"),
+            p["explicitBounds"], exemplars.alias("exemplars"), attrs.alias("attributes"), flags.alias("flags"),
+            p["min"], p["max"], temporality_),
         "exponential_histogram": F.struct(
-            attrs.alias("attributes"), p["count"], p["sum"], p["scale"],
-            to_long(p["zero_count"]).alias("zero_count"), side(p["positive"]).alias("positive_bucket"),
-            side(p["negative"]).alias("negative_bucket"), p["flags"], exemplars.alias("exemplars"),
-            p["min"], p["max"], p["zero_threshold"], p["aggregation_temporality"]),
-        "summary": F.struct(p["count"], p["sum"], p["quantile_values"], attrs.alias("attributes"), p["flags"]),
+            attrs.alias("attributes"), count.alias("count"), p["sum"], p["scale"],
+            to_long(p["zeroCount"]).alias("zero_count"), side(p["positive"]).alias("positive_bucket"),
+            side(p["negative"]).alias("negative_bucket"), flags.alias("flags"), exemplars.alias("exemplars"),
+            p["min"], p["max"], p["zeroThreshold"], temporality_),
+        "summary": F.struct(count.alias("count"), p["sum"], p["quantileValues"], attrs.alias("attributes"),
+                            flags.alias("flags")),
     }
+    nanos = to_long(p["timeUnixNano"])
     cols = {
         "record_id": F.lit(None).cast("string"),
-        "time": nanos_to_timestamp(p["time_unix_nano"]),
+        "time": nanos_to_timestamp(nanos),
         "date": F.lit(None).cast("date"),
         "service_name": F.lit(None).cast("string"),
-        "start_time_unix_nano": p["start_time_unix_nano"],
-        "time_unix_nano": p["time_unix_nano"],
+        "start_time_unix_nano": to_long(p["startTimeUnixNano"]),
+        "time_unix_nano": nanos,
         "name": F.col("name"),
         "description": F.col("description"),
         "unit": F.col("unit"),
         "metric_type": kind,
         **{k: F.when(kind == k, v) for k, v in structs.items()},
         "metadata": attributes_json(F.col("metadata")),
-        "resource": F.struct(attributes_json(F.col("resource.attributes")).alias("attributes"),
-                             F.col("resource.droppedAttributesCount").alias("dropped_attributes_count")),
+        "resource": F.when(F.col("resource").isNotNull(), F.struct(
+            attributes_json(F.col("resource.attributes")).alias("attributes"),
+            F.col("resource.droppedAttributesCount").alias("dropped_attributes_count"))),
         "resource_schema_url": F.col("resource_schema_url"),
-        "instrumentation_scope": F.struct(
+        "instrumentation_scope": F.when(F.col("scope").isNotNull(), F.struct(
             F.col("scope.name").alias("name"), F.col("scope.version").alias("version"),
             attributes_json(F.col("scope.attributes")).alias("attributes"),
-            F.col("scope.droppedAttributesCount").alias("dropped_attributes_count")),
+            F.col("scope.droppedAttributesCount").alias("dropped_attributes_count"))),
         "metric_schema_url": F.col("metric_schema_url"),
     }
     return points.select(
         *[c.cast(S.METRICS_SCHEMA[n].dataType).alias(n) for n, c in cols.items()],
-        "request_id", F.lit(None).cast("string").alias("reject_reason"),
-    )
-
-
-def malformed_table_rows(requests: DataFrame) -> DataFrame:
-    """One reject row per payload that is not valid JSON, shaped like :func:`points_to_table_rows`."""
-    bad = parse_requests(requests).filter(F.col("_malformed"))
-    return bad.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.METRICS_SCHEMA.fields],
-        "request_id", F.lit(MALFORMED_PAYLOAD).alias("reject_reason"),
+        "request_id", F.when(F.col("_malformed"), F.lit(MALFORMED_PAYLOAD)).alias("reject_reason"),
     )

@@ -92,9 +92,11 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
         F.regexp_extract_all("body", F.lit(TYPE_LINE), 2).alias("_type_values"),
         F.split("body", "\n").alias("_lines"),
     )
-    per_body = bodies.select("*", F.explode("_lines").alias("_line")).drop("_lines")
+    # explode_outer plus the content filter below: a plain explode would make
+    # Spark infer a filter on the body and run it before the input is spread.
+    per_body = bodies.select("*", F.explode_outer("_lines").alias("_line")).drop("_lines")
     line = F.col("_line")
-    content = per_body.filter(~line.rlike(BLANK_LINE) & ~line.startswith("#"))
+    content = per_body.filter(line.isNotNull() & ~line.rlike(BLANK_LINE) & ~line.startswith("#"))
     # Each stage is its own projection: a regex result used several times
     # below is computed once per line instead of being inlined at every use.
     checked = content.withColumn("_ok", line.rlike(SAMPLE_LINE))

@@ -95,8 +95,7 @@ def read_written(spark: SparkSession, run: IngestRun) -> DataFrame:
 def otlp_points(requests: DataFrame, *, service: str, namespace: str) -> DataFrame:
     """Landed OTLP/JSON requests -> metrics-table rows of all five kinds, with ``request_id``
     and ``reject_reason``; a payload that is not valid JSON gives one reject row."""
-    points = O.points_to_table_rows(O.flatten_points(requests))
-    rows = points.unionByName(O.malformed_table_rows(requests))
+    rows = O.points_to_table_rows(O.flatten_points(requests, keep_malformed=True))
     rows = promote_columns(upsert_resource(rows, service, namespace))
     return with_reject_reason(rows)
 
