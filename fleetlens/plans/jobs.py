@@ -337,7 +337,7 @@ def otlp_ingest_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- Streaming --------------------------------------------------------------------------
 
 
-def _scrape_pipeline(spark: SparkSession, base_dir: str):
+def scrape_pipeline(spark: SparkSession, base_dir: str):
     service, namespace = service_identity(spark)
     targets = _targets(spark, base_dir)
     small = fits_broadcast(targets)
@@ -349,7 +349,7 @@ def _scrape_pipeline(spark: SparkSession, base_dir: str):
     return pipeline
 
 
-def _otlp_pipeline(spark: SparkSession):
+def otlp_pipeline(spark: SparkSession):
     service, namespace = service_identity(spark)
 
     def pipeline(batch: DataFrame) -> DataFrame:
@@ -358,15 +358,16 @@ def _otlp_pipeline(spark: SparkSession):
     return pipeline
 
 
-def stream_ingest_run(
-    spark: SparkSession, base_dir: str, table: str, pipeline, folder: str, log_columns=()
-) -> SI.StreamTargets:
-    """Run a streaming ingest over the landed files until it has caught up; the paths it wrote."""
+def stream_ingest_run(landed: DataFrame, pipeline, folder: str, log_columns=()) -> SI.StreamTargets:
+    """Run a streaming ingest over the landed files until it has caught up; the paths it wrote.
+
+    Re-running with the same ``folder`` resumes from its checkpoint: files
+    already ingested are skipped and only newly landed ones are processed.
+    """
     targets = SI.StreamTargets(
         f"{folder}/metrics", f"{folder}/rejects",
         f"{folder}/delivered" if log_columns else None, tuple(log_columns),
     )
-    landed = SI.read_landing(spark, base_dir, table)
     query = SI.start_ingest(landed, pipeline, targets, f"{folder}/checkpoint", available_now=True)
     SI.run_until_caught_up(query)
     return targets
@@ -375,7 +376,8 @@ def stream_ingest_run(
 def scrape_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scrape ingest as a stream over the landed scrape files; the points it stored."""
     folder = run_dir(spark, "scrape_stream_ingest")
-    out = stream_ingest_run(spark, base_dir, "scrapes", _scrape_pipeline(spark, base_dir), folder)
+    landed = SI.read_landing(spark, base_dir, "scrapes")
+    out = stream_ingest_run(landed, scrape_pipeline(spark, base_dir), folder)
     return I.scrape_ingest_view(I.read_written(spark, I.IngestRun(out.metrics_location, out.rejects_location)))
 
 
@@ -385,20 +387,24 @@ OTLP_LOG_COLUMNS = (*S.METRICS_COLUMNS, "request_id")
 def otlp_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The OTLP ingest as a stream over the landed request files; the points it delivered."""
     folder = run_dir(spark, "otlp_stream_ingest")
-    out = stream_ingest_run(spark, base_dir, "otlp_requests", _otlp_pipeline(spark), folder, OTLP_LOG_COLUMNS)
+    landed = SI.read_landing(spark, base_dir, "otlp_requests")
+    out = stream_ingest_run(landed, otlp_pipeline(spark), folder, OTLP_LOG_COLUMNS)
     delivered = spark.read.parquet(out.log_location)
     return I.otlp_ingest_view(delivered)
 
 
-def _live(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def live_view_run(spark: SparkSession, stream: DataFrame, name: str, folder: str) -> DataFrame:
+    """Bring a live view up to date with every landed file, resuming from ``folder``'s checkpoint."""
     view = L.VIEWS[name]
-    folder = run_dir(spark, name)
-    query = L.start_live_view(view, L.metrics_stream(spark, base_dir), f"{folder}/results",
-                              f"{folder}/checkpoint", available_now=True)
+    query = L.start_live_view(view, stream, f"{folder}/results", f"{folder}/checkpoint", available_now=True)
     SI.run_until_caught_up(query)
     return L.read_live_view(spark, view, f"{folder}/results")
 
 
+def _live(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return live_view_run(spark, L.metrics_stream(spark, base_dir), name, run_dir(spark, name))
+
+
 def live_ingest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct metric names per minute, kept current as points stream in."""
     return _live(spark, base_dir, "live_ingest_rate")

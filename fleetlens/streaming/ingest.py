@@ -30,10 +30,12 @@ DEFAULT_TRIGGER = "5 seconds"
 
 
 def read_landing(
-    spark: SparkSession, folder: str, table: str, max_files: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """A file stream over ``folder`` picking up ``<table>*.parquet`` files, with the table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over ``folder`` with the table's schema, picking up files matching
+    ``pattern`` (default ``<table>*.parquet``), at most ``max_files`` per micro-batch."""
+    glob = pattern or f"{table}*.parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
