@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schema as S
 from fleetlens.functions.labels import json_key, with_labels
+from fleetlens.operators.resource import point_attributes
 from fleetlens.functions.timewin import (
     minute_of,
     to_utc_datetime,
@@ -322,15 +323,6 @@ def fleet_inventory(metrics: DataFrame) -> DataFrame:
     )
 
 
-def point_attributes() -> Column:
-    """The attributes of whichever point struct is set, in column order."""
-    expr = None
-    for kind in S.POINT_KINDS:
-        branch = (F.col(kind).isNotNull(), F.col(f"{kind}.attributes"))
-        expr = F.when(*branch) if expr is None else expr.when(*branch)
-    return expr
-
-
 def series_cardinality(metrics: DataFrame) -> DataFrame:
     """Per metric name: distinct GPU series, points, and first and last time."""
     rows = metrics.filter(F.col("name").isNotNull()).select(
