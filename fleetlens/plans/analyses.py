@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import schema as S
@@ -384,3 +384,62 @@ def fleet_status_snapshot(
         "gpu_uuid", "host", "cloud", "region", "temp_c", "pct_used", "util_p95", "max_xid",
         F.coalesce(F.col("throttled"), F.lit(False)).alias("throttled"),
     )
+
+
+def stale_gpus(
+    metrics: DataFrame,
+    *,
+    as_of,
+    threshold: dt.timedelta = MINUTES_5,
+    lookback: dt.timedelta = HOURS_24,
+) -> DataFrame:
+    """GPUs seen in the lookback whose newest exporter point is older than ``threshold``: dead exporters.
+
+    One aggregation per GPU (combined map-side); the newest point is
+    ``max(struct(time, name))``, so at equal times the later name in sort
+    order is reported.
+    """
+    moment = to_utc_datetime(as_of)
+    rows = _points(metrics, None, moment, lookback).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
+    rows = _labelled(rows, ["host", "cloud", "region", "gpu_uuid"]).filter(F.col("gpu_uuid").isNotNull())
+    per_gpu = rows.groupBy("gpu_uuid").agg(
+        F.max("host").alias("host"), F.max("cloud").alias("cloud"), F.max("region").alias("region"),
+        F.max(F.struct("time", "name")).alias("_last"),
+    )
+    last = F.col("_last.time")
+    age = (F.unix_micros(ts_literal(moment)) - F.unix_micros(last)) / F.lit(1_000_000.0)
+    return (
+        per_gpu.select("gpu_uuid", "host", "cloud", "region", last.alias("last_seen"),
+                       F.col("_last.name").alias("last_metric"), age.alias("age_seconds"))
+        .filter(F.col("last_seen") < ts_literal(moment - threshold))
+        .orderBy(F.col("age_seconds").desc(), F.col("gpu_uuid").asc())
+    )
+
+
+def nvlink_bandwidth_rate(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_6) -> DataFrame:
+    """Per GPU and minute, NVLink throughput in MB/s from the cumulative bandwidth counter.
+
+    The counter may arrive as a gauge or as a monotonic sum. Samples are first
+    reduced to the largest reading per GPU and minute (a map-side combined
+    aggregate, so a busy GPU adds at most one row per minute); the rate is the
+    change from the previous minute's reading over the time between the two
+    readings, using a window over those per-minute rows only. A drop (counter
+    reset) gives NULL; a GPU's first minute in the window has no rate and no row.
+    """
+    rows = _points(metrics, [S.NVLINK_BANDWIDTH_TOTAL], as_of, lookback)
+    is_gauge = F.col("gauge").isNotNull()
+    value = F.when(is_gauge, F.col("gauge.value")).otherwise(F.col("sum.value"))
+    attrs = F.when(is_gauge, F.col("gauge.attributes")).otherwise(F.col("sum.attributes"))
+    rows = with_labels(rows.select("time", value.alias("value"), attrs.alias("_a")), ["host", "gpu_uuid"],
+                       attributes="_a").filter(F.col("gpu_uuid").isNotNull())
+    per_minute = rows.groupBy("gpu_uuid", minute_of(F.col("time")).alias("minute")).agg(
+        F.max("host").alias("host"), F.max("value").alias("counter_mb"), F.max("time").alias("_at"),
+    )
+    w = Window.partitionBy("gpu_uuid").orderBy("minute")
+    with_prev = per_minute.select(
+        "*", F.lag("counter_mb").over(w).alias("_prev"), F.lag("_at").over(w).alias("_prev_at")
+    ).filter(F.col("_prev_at").isNotNull())
+    seconds = (F.unix_micros("_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0)
+    rate = F.when((F.col("counter_mb") >= F.col("_prev")) & (seconds > 0),
+                  (F.col("counter_mb") - F.col("_prev")) / seconds)
+    return with_prev.select("gpu_uuid", "host", "minute", "counter_mb", rate.alias("mb_per_second"))

@@ -124,6 +124,16 @@ def fleet_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.fleet_status_snapshot(_metrics(spark, base_dir), as_of=report_as_of(spark))
 
 
+def stale_gpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GPUs seen in the last day whose newest exporter point is more than 5 minutes old."""
+    return A.stale_gpus(_metrics(spark, base_dir), as_of=report_as_of(spark))
+
+
+def nvlink_bandwidth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per GPU and minute, NVLink throughput from the cumulative counter, last 6 hours."""
+    return A.nvlink_bandwidth_rate(_metrics(spark, base_dir), as_of=report_as_of(spark))
+
+
 # -- Scrape ingest ----------------------------------------------------------------------
 
 

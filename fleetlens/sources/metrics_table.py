@@ -92,17 +92,30 @@ def read_metrics(
     return df
 
 
+# Above this many distinct dates in one batch, the merge scans every date folder instead of listing them.
+MAX_PRUNED_DATES = 1000
+
+
 def insert_new_points(batch: DataFrame, location: str) -> None:
     """Insert-only merge on ``record_id``: append the batch's points the table does not hold yet.
 
-    Copies inside the batch collapse to one (copies of an id are identical).
-    Existing ids are found with a left anti join on (date, record_id): the
-    date lets Spark prune the table to the batch's dates. Re-running after a
-    stop or retry finds every id already present and adds nothing.
+    Copies inside the batch collapse to one (copies of an id are identical,
+    and equal ids have equal times, hence equal dates). Existing ids are found
+    with a left anti join on (date, record_id), reading only the date folders
+    the batch touches: its distinct dates are few and bounded, so they are
+    fetched to prune the scan. Re-running after a stop or retry finds every
+    id already present and adds nothing.
     """
     spark = batch.sparkSession
     fresh = batch.select(*METRICS_COLUMNS).dropDuplicates(["record_id"])
     existing = spark.read.schema(METRICS_SCHEMA).parquet(location).select("date", "record_id")
+    dates = [r.date for r in fresh.select("date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    if len(dates) <= MAX_PRUNED_DATES:
+        known = [d for d in dates if d is not None]
+        keep = F.col("date").isin(known) if known else F.lit(False)
+        if any(d is None for d in dates):
+            keep = keep | F.col("date").isNull()
+        existing = existing.filter(keep)
     new = fresh.join(existing, (fresh["record_id"] == existing["record_id"])
                      & fresh["date"].eqNullSafe(existing["date"]), "left_anti")
     write_metrics(new, location)

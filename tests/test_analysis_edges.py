@@ -135,3 +135,22 @@ def test_labels_ignore_misspelt_keys_and_bad_json(spark):
     ]
     out = sorted(A.fleet_labels(gauge_rows(spark, pts)).collect(), key=lambda r: r.record_id)
     assert [(r.gpu_uuid, r.gpu_idx) for r in out] == [(None, "3"), (None, None)]
+
+
+def test_stale_gpus(spark):
+    pts = [
+        {"name": S.GPU_TEMP, "time": minutes_before(30), "value": 1.0, "labels": gpu("quiet")},
+        {"name": S.GPU_UTIL, "time": minutes_before(30), "value": 1.0, "labels": gpu("quiet")},
+        {"name": S.GPU_TEMP, "time": minutes_before(1), "value": 1.0, "labels": gpu("busy")},
+        {"name": S.GPU_TEMP, "time": minutes_before(60 * 25), "value": 1.0, "labels": gpu("gone")},
+    ]
+    out = A.stale_gpus(gauge_rows(spark, pts), as_of=AS_OF).collect()
+    assert [(r.gpu_uuid, r.last_metric, r.age_seconds) for r in out] == [("quiet", S.GPU_UTIL, 1800.0)]
+
+
+def test_nvlink_rate_and_reset(spark):
+    readings = [(10, 1000.0), (9, 1600.0), (8, 100.0), (7, 400.0)]
+    pts = [{"name": S.NVLINK_BANDWIDTH_TOTAL, "time": minutes_before(m), "value": v, "labels": gpu("a")}
+           for m, v in readings]
+    out = A.nvlink_bandwidth_rate(gauge_rows(spark, pts), as_of=AS_OF).orderBy("minute").collect()
+    assert [r.mb_per_second for r in out] == [10.0, None, 5.0]
