@@ -368,7 +368,9 @@ def otlp_pipeline(spark: SparkSession):
     return pipeline
 
 
-def stream_ingest_run(landed: DataFrame, pipeline, folder: str, log_columns=()) -> SI.StreamTargets:
+def stream_ingest_run(
+    landed: DataFrame, pipeline, folder: str, log_columns=(), dedupe: bool = False
+) -> SI.StreamTargets:
     """Run a streaming ingest over the landed files until it has caught up; the paths it wrote.
 
     Re-running with the same ``folder`` resumes from its checkpoint: files
@@ -376,7 +378,7 @@ def stream_ingest_run(landed: DataFrame, pipeline, folder: str, log_columns=())
     """
     targets = SI.StreamTargets(
         f"{folder}/metrics", f"{folder}/rejects",
-        f"{folder}/delivered" if log_columns else None, tuple(log_columns),
+        f"{folder}/delivered" if log_columns else None, tuple(log_columns), dedupe,
     )
     query = SI.start_ingest(landed, pipeline, targets, f"{folder}/checkpoint", available_now=True)
     SI.run_until_caught_up(query)

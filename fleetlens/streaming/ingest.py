@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import METRICS_COLUMNS, TABLE_SCHEMAS
@@ -54,12 +55,40 @@ def write_batch(df: DataFrame, location: str, batch_id: int, partition_by: Seque
 
 @dataclass
 class StreamTargets:
-    """Where a streaming ingest writes: points, rejects, and optionally a delivery log."""
+    """Where a streaming ingest writes: points, rejects, and optionally a delivery log.
+
+    With ``dedupe`` a point whose ``record_id`` is already stored (by an
+    earlier micro-batch, or earlier in the same one) is not stored again.
+    """
 
     metrics_location: str
     rejects_location: str
     log_location: str | None = None
     log_columns: Sequence[str] = ()
+    dedupe: bool = False
+
+
+def stored_before(spark: SparkSession, location: str, batch_id: int) -> DataFrame | None:
+    """``(date, record_id)`` of points written by earlier micro-batches; None before the first write.
+
+    The batch's own earlier attempt is left out, so a re-run batch does not
+    mistake its own points for replays.
+    """
+    try:
+        stored = spark.read.parquet(location)
+    except AnalysisException:
+        return None
+    return stored.filter(F.col(BATCH_COLUMN) < batch_id).select("date", "record_id")
+
+
+def new_points(valid: DataFrame, location: str, batch_id: int) -> DataFrame:
+    """The batch's points whose ``record_id`` no earlier micro-batch stored, each once."""
+    fresh = valid.dropDuplicates(["record_id"])
+    stored = stored_before(valid.sparkSession, location, batch_id)
+    if stored is None:
+        return fresh
+    cond = (fresh["record_id"] == stored["record_id"]) & fresh["date"].eqNullSafe(stored["date"])
+    return fresh.join(stored, cond, "left_anti")
 
 
 def ingest_batch_writer(
@@ -71,6 +100,8 @@ def ingest_batch_writer(
         staged = pipeline(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = staged.filter(F.col("reject_reason").isNull())
+            if targets.dedupe:
+                valid = new_points(valid, targets.metrics_location, batch_id)
             write_batch(laid_out(valid.select(*METRICS_COLUMNS)), targets.metrics_location, batch_id, ["date"])
             write_batch(staged.filter(F.col("reject_reason").isNotNull()), targets.rejects_location, batch_id)
             if targets.log_location:

@@ -67,3 +67,22 @@ def test_live_view_restart_keeps_results_exact(spark, sf001):
     for name in names:
         sql = sqltext.statement(L.__file__, name, report_as_of(spark))
         assert_same_rows(run(name), sf001, sql)
+
+
+def test_stream_dedupe_stores_replays_once(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="run-stream-dedupe-")
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    scrapes = read_table(spark, sf001, "scrapes")
+    _land(scrapes, landing, 2)
+    _land(scrapes, landing, 1)  # the same scrapes landed a second time
+    pipeline = jobs.scrape_pipeline(spark, sf001)
+
+    def run():
+        landed = SI.read_landing(spark, landing, "scrapes", max_files=1, pattern="*.parquet")
+        out = jobs.stream_ingest_run(landed, pipeline, state, dedupe=True)
+        return I.scrape_ingest_view(I.read_written(spark, I.IngestRun(out.metrics_location, out.rejects_location)))
+
+    streamed = run()
+    assert run().count() == streamed.count()
+    batch = jobs.scrape_ingest_deduped(spark, sf001)
+    assert _rows(streamed) == _rows(batch)
