@@ -115,3 +115,15 @@ def test_dedupe_keeps_distinct_ids(spark):
         {"name": "x", "time": minutes_before(1), "value": 1.0, "labels": gpu("a"), "record_id": "other"},
     ])
     assert sorted(r.record_id for r in dedupe_replays(rows).collect()) == ["other", "same"]
+
+
+def test_create_table_in_catalog(spark):
+    location = os.path.join(_fresh(), "metrics")
+    MT.create_metrics_table(spark, location, "fleet_test.otel_metrics")
+    table = spark.table("fleet_test.otel_metrics")
+    assert set(table.columns) == set(S.METRICS_COLUMNS)
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES fleet_test.otel_metrics").collect()}
+    assert props.get("fleetlens.schema.version") == MT.SCHEMA_VERSION
+    parts = [r for r in spark.sql("DESCRIBE TABLE EXTENDED fleet_test.otel_metrics").collect()
+             if r.col_name == "date"]
+    assert parts
