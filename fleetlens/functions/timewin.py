@@ -70,3 +70,36 @@ def floor_div(value: Column, divisor: int) -> Column:
 def nanos_to_timestamp(nanos: Column) -> Column:
     """Nanoseconds since the epoch -> microsecond timestamp (time_unix_nano div 1000)."""
     return F.timestamp_micros(floor_div(nanos, 1000))
+
+
+class Moment:
+    """The report moment of an analysis: a fixed instant, or the query's own clock.
+
+    With a fixed ``as_of`` windows are closed on both sides, so history can
+    be replayed. With ``as_of=None`` the moment is ``current_timestamp()``
+    and windows have no upper bound, so points stamped slightly in the future
+    (clock skew) still count, as a live dashboard would show them.
+    """
+
+    def __init__(self, as_of=None):
+        self.fixed = to_utc_datetime(as_of) if as_of is not None else None
+
+    def now(self) -> Column:
+        return ts_literal(self.fixed) if self.fixed is not None else F.current_timestamp()
+
+    def minus(self, delta: dt.timedelta) -> Column:
+        if self.fixed is not None:
+            return ts_literal(self.fixed - delta)
+        return F.timestamp_micros(F.unix_micros(F.current_timestamp()) - F.lit(delta // dt.timedelta(microseconds=1)))
+
+    def today(self) -> Column:
+        """The UTC date of the moment."""
+        return F.lit(self.fixed.date()) if self.fixed is not None else utc_date_of(F.current_timestamp())
+
+    def not_after(self, time: Column) -> Column:
+        """time <= the moment when it is fixed; always true (but NULL time is out) otherwise."""
+        return time <= self.now() if self.fixed is not None else time.isNotNull()
+
+    def window(self, time: Column, lookback: dt.timedelta) -> Column:
+        """moment - lookback <= time (<= moment when fixed); a NULL time is out."""
+        return (time >= self.minus(lookback)) & self.not_after(time)

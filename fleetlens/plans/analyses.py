@@ -30,12 +30,7 @@ from pyspark.sql import functions as F
 from fleetlens import schema as S
 from fleetlens.functions.labels import json_key, with_labels
 from fleetlens.operators.resource import point_attributes
-from fleetlens.functions.timewin import (
-    minute_of,
-    to_utc_datetime,
-    trailing_window,
-    ts_literal,
-)
+from fleetlens.functions.timewin import Moment, minute_of
 
 MINUTES_15 = dt.timedelta(minutes=15)
 MINUTES_5 = dt.timedelta(minutes=5)
@@ -60,12 +55,12 @@ WIDE_METRICS = {
 
 
 def _points(metrics: DataFrame, names: Sequence[str] | None, as_of, lookback) -> DataFrame:
-    """Rows of the named metrics inside the trailing window, value = gauge.value."""
+    """Rows of the named metrics inside the trailing window (see :class:`Moment`)."""
     cond = F.lit(True)
     if names is not None:
         cond = F.col("name") == names[0] if len(names) == 1 else F.col("name").isin(list(names))
     if lookback is not None:
-        cond = cond & trailing_window(F.col("time"), to_utc_datetime(as_of), lookback)
+        cond = cond & Moment(as_of).window(F.col("time"), lookback)
     return metrics.filter(cond)
 
 
@@ -97,11 +92,10 @@ def _percentiles(value: Column, ps: Sequence[float], approx: bool) -> Column:
 # -- The reference analyses -------------------------------------------------------------
 
 
-def ingest_rate(metrics: DataFrame, *, as_of, lookback: dt.timedelta = MINUTES_15) -> DataFrame:
+def ingest_rate(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = MINUTES_15) -> DataFrame:
     """Per minute, rows landed and distinct metric names in the trailing window (ingest sanity)."""
-    moment = to_utc_datetime(as_of)
-    day_before = F.date_sub(F.lit(moment.date()), 1)
-    rows = _points(metrics, None, moment, lookback).filter(F.col("date") >= day_before)
+    day_before = F.date_sub(Moment(as_of).today(), 1)
+    rows = _points(metrics, None, as_of, lookback).filter(F.col("date") >= day_before)
     return (
         rows.groupBy(minute_of(F.col("time")).alias("minute"))
         .agg(F.count(F.lit(1)).alias("rows_ingested"), F.countDistinct("name").alias("distinct_metrics"))
@@ -110,7 +104,7 @@ def ingest_rate(metrics: DataFrame, *, as_of, lookback: dt.timedelta = MINUTES_1
 
 
 def utilization_percentiles(
-    metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOUR, approx: bool = False
+    metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = HOUR, approx: bool = False
 ) -> DataFrame:
     """p50, p95, p99 of GPU utilization per cloud and region, weighting samples, with the sample count."""
     rows = _labelled(_points(metrics, [S.GPU_UTIL], as_of, lookback), ["cloud", "region"])
@@ -127,7 +121,7 @@ def utilization_percentiles(
     ).orderBy(F.col("cloud").asc_nulls_first(), F.col("region").asc_nulls_first())
 
 
-def hottest_gpus(metrics: DataFrame, *, as_of, lookback: dt.timedelta = MINUTES_5, k: int = 10) -> DataFrame:
+def hottest_gpus(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = MINUTES_5, k: int = 10) -> DataFrame:
     """Each GPU's newest temperature in the window; the k hottest (NaN first, NULL last)."""
     rows = _labelled(
         _points(metrics, [S.GPU_TEMP], as_of, lookback), ["host", "cloud", "region", "gpu_idx", "gpu_uuid"]
@@ -145,7 +139,7 @@ def top_hottest(latest: DataFrame, k: int) -> DataFrame:
     )
 
 
-def xid_errors(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_24) -> DataFrame:
+def xid_errors(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = HOURS_24) -> DataFrame:
     """Per cloud and region: the highest XID code (a code, not a count) and distinct GPUs reporting one."""
     rows = _points(metrics, [S.XID_ERRORS], as_of, lookback).filter(F.col("gauge.value") > 0)
     rows = _labelled(rows, ["cloud", "region", "gpu_uuid"])
@@ -159,7 +153,7 @@ def xid_errors(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_24)
     )
 
 
-def power_draw(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_6) -> DataFrame:
+def power_draw(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = HOURS_6) -> DataFrame:
     """Per cloud and minute, the sum of every power sample / 1000.
 
     This adds every sample of the minute, several per GPU, so it overstates
@@ -173,7 +167,7 @@ def power_draw(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_6) -
     )
 
 
-def power_draw_normalized(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_6) -> DataFrame:
+def power_draw_normalized(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = HOURS_6) -> DataFrame:
     """Real kilowatts per cloud and minute: each GPU's mean draw in the minute, summed over GPUs."""
     rows = _labelled(_points(metrics, [S.POWER_USAGE], as_of, lookback), ["cloud", "gpu_uuid"])
     per_gpu = rows.groupBy("cloud", minute_of(F.col("time")).alias("minute"), "gpu_uuid").agg(
@@ -204,7 +198,7 @@ def framebuffer_from_latest(latest: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def memory_pressure(
-    metrics: DataFrame, *, as_of, lookback: dt.timedelta = MINUTES_5, threshold: float = 0.80
+    metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = MINUTES_5, threshold: float = 0.80
 ) -> DataFrame:
     """GPUs whose newest used / (used + free) is above the threshold; used and free may be from different scrapes."""
     wide = _framebuffer(metrics, as_of, lookback)
@@ -218,7 +212,7 @@ def memory_pressure(
 def underutilized_gpus(
     metrics: DataFrame,
     *,
-    as_of,
+    as_of=None,
     lookback: dt.timedelta = HOUR,
     p: float = 0.95,
     threshold: float = 10.0,
@@ -251,7 +245,7 @@ def throttled_minutes(candidates: DataFrame, temp_c: float, rated_mhz: float) ->
 def thermal_throttling(
     metrics: DataFrame,
     *,
-    as_of,
+    as_of=None,
     lookback: dt.timedelta = HOUR,
     temp_c: float = 85.0,
     rated_mhz: float = 1980.0,
@@ -265,10 +259,10 @@ def thermal_throttling(
     )
 
 
-def recent_points(metrics: DataFrame, *, as_of, n: int = 20) -> DataFrame:
+def recent_points(metrics: DataFrame, *, as_of=None, n: int = 20) -> DataFrame:
     """The n newest points dated the as-of day, with fleet labels: the first check after ingest starts."""
-    moment = to_utc_datetime(as_of)
-    rows = metrics.filter((F.col("date") == F.lit(moment.date())) & (F.col("time") <= ts_literal(moment)))
+    moment = Moment(as_of)
+    rows = metrics.filter((F.col("date") == moment.today()) & moment.not_after(F.col("time")))
     rows = _labelled(rows, ["host", "cloud", "region", "gpu_idx"], "service_name")
     return (
         rows.select("time", "service_name", "name", "value", "host", "cloud", "region", "gpu_idx")
@@ -291,11 +285,10 @@ def fleet_labels(metrics: DataFrame) -> DataFrame:
     return with_labels(rows, ["cloud", "region", "host", "gpu_idx", "gpu_uuid"], attributes="_attrs").drop("_attrs")
 
 
-def latest_per_series(metrics: DataFrame, *, as_of) -> DataFrame:
+def latest_per_series(metrics: DataFrame, *, as_of=None) -> DataFrame:
     """The fleet's state at a moment: each GPU's newest value of every exporter metric."""
-    moment = to_utc_datetime(as_of)
     rows = metrics.filter(
-        (F.col("time") <= ts_literal(moment))
+        Moment(as_of).not_after(F.col("time"))
         & F.col("name").startswith(S.GPU_METRIC_PREFIX)
         & F.col("gauge").isNotNull()
     )
@@ -339,7 +332,7 @@ def series_cardinality(metrics: DataFrame) -> DataFrame:
 def fleet_status_snapshot(
     metrics: DataFrame,
     *,
-    as_of,
+    as_of=None,
     temp_c: float = 85.0,
     rated_mhz: float = 1980.0,
     p: float = 0.95,
@@ -350,12 +343,12 @@ def fleet_status_snapshot(
     conditional aggregates; only the per-minute throttle check needs its own
     grouping, and its result (one row per throttled GPU) is joined back.
     """
-    moment = to_utc_datetime(as_of)
-    rows = _points(metrics, None, moment, HOURS_24).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
+    moment = Moment(as_of)
+    rows = _points(metrics, None, as_of, HOURS_24).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
     rows = _labelled(rows, ["host", "cloud", "region", "gpu_uuid"]).filter(F.col("gpu_uuid").isNotNull())
 
     def within(lookback: dt.timedelta) -> Column:
-        return F.col("time") >= ts_literal(moment - lookback)
+        return F.col("time") >= moment.minus(lookback)
 
     def newest(metric: str, lookback: dt.timedelta) -> Column:
         cond = (F.col("name") == metric) & within(lookback)
@@ -389,7 +382,7 @@ def fleet_status_snapshot(
 def stale_gpus(
     metrics: DataFrame,
     *,
-    as_of,
+    as_of=None,
     threshold: dt.timedelta = MINUTES_5,
     lookback: dt.timedelta = HOURS_24,
 ) -> DataFrame:
@@ -399,24 +392,24 @@ def stale_gpus(
     ``max(struct(time, name))``, so at equal times the later name in sort
     order is reported.
     """
-    moment = to_utc_datetime(as_of)
-    rows = _points(metrics, None, moment, lookback).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
+    moment = Moment(as_of)
+    rows = _points(metrics, None, as_of, lookback).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
     rows = _labelled(rows, ["host", "cloud", "region", "gpu_uuid"]).filter(F.col("gpu_uuid").isNotNull())
     per_gpu = rows.groupBy("gpu_uuid").agg(
         F.max("host").alias("host"), F.max("cloud").alias("cloud"), F.max("region").alias("region"),
         F.max(F.struct("time", "name")).alias("_last"),
     )
     last = F.col("_last.time")
-    age = (F.unix_micros(ts_literal(moment)) - F.unix_micros(last)) / F.lit(1_000_000.0)
+    age = (F.unix_micros(moment.now()) - F.unix_micros(last)) / F.lit(1_000_000.0)
     return (
         per_gpu.select("gpu_uuid", "host", "cloud", "region", last.alias("last_seen"),
                        F.col("_last.name").alias("last_metric"), age.alias("age_seconds"))
-        .filter(F.col("last_seen") < ts_literal(moment - threshold))
+        .filter(F.col("last_seen") < moment.minus(threshold))
         .orderBy(F.col("age_seconds").desc(), F.col("gpu_uuid").asc())
     )
 
 
-def nvlink_bandwidth_rate(metrics: DataFrame, *, as_of, lookback: dt.timedelta = HOURS_6) -> DataFrame:
+def nvlink_bandwidth_rate(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = HOURS_6) -> DataFrame:
     """Per GPU and minute, NVLink throughput in MB/s from the cumulative bandwidth counter.
 
     The counter may arrive as a gauge or as a monotonic sum. Samples are first

@@ -137,3 +137,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def dedupe_stream(points: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """Drop replayed copies from a stream of points, keeping state only for ``within`` of event time.
+
+    Copies of a point share ``record_id`` and ``time``; a copy arriving later
+    than the watermark delay behind the newest time seen is no longer
+    matched (and stays). For an exact dedupe with no such horizon, use the
+    ``dedupe`` option of the streaming ingest, which checks the stored table.
+    """
+    return points.withWatermark("time", within).dropDuplicatesWithinWatermark(["record_id"])

@@ -154,3 +154,12 @@ def test_nvlink_rate_and_reset(spark):
            for m, v in readings]
     out = A.nvlink_bandwidth_rate(gauge_rows(spark, pts), as_of=AS_OF).orderBy("minute").collect()
     assert [r.mb_per_second for r in out] == [10.0, None, 5.0]
+
+
+def test_live_clock_has_no_upper_bound(spark):
+    now = dt.datetime.now(dt.timezone.utc)
+    pts = [{"name": S.GPU_UTIL, "time": now - dt.timedelta(minutes=10), "value": 1.0, "labels": gpu("a")},
+           {"name": S.GPU_UTIL, "time": now + dt.timedelta(hours=2), "value": 3.0, "labels": gpu("a")},
+           {"name": S.GPU_UTIL, "time": now - dt.timedelta(hours=2), "value": 5.0, "labels": gpu("a")}]
+    (r,) = A.utilization_percentiles(gauge_rows(spark, pts)).collect()
+    assert (r.samples, r.util_p50_pct) == (2, 2.0)

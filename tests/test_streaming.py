@@ -86,3 +86,18 @@ def test_stream_dedupe_stores_replays_once(spark, sf001):
     assert run().count() == streamed.count()
     batch = jobs.scrape_ingest_deduped(spark, sf001)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_watermark_dedupe_drops_copies_within_delay(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="run-wm-")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    metrics = read_table(spark, sf0001, "otel_metrics").filter("time is not null")
+    _land(metrics, landing, 1)
+    _land(metrics, landing, 1)  # every point landed twice
+    stream = SI.dedupe_stream(L.read_landing(spark, landing, "otel_metrics", max_files=1, pattern="*.parquet"),
+                              within="1000 days")
+    query = (stream.writeStream.foreachBatch(lambda df, bid: SI.write_batch(df, out, bid))
+             .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    SI.run_until_caught_up(query)
+    stored = spark.read.parquet(out)
+    assert stored.count() == metrics.select("record_id").distinct().count()
