@@ -89,7 +89,7 @@ def _percentiles(value: Column, ps: Sequence[float], approx: bool) -> Column:
     return F.percentile(value, arr)
 
 
-# -- The reference analyses -------------------------------------------------------------
+# -- Operational analyses ---------------------------------------------------------------
 
 
 def ingest_rate(metrics: DataFrame, *, as_of=None, lookback: dt.timedelta = MINUTES_15) -> DataFrame:
