@@ -101,3 +101,23 @@ def test_watermark_dedupe_drops_copies_within_delay(spark, sf0001):
     SI.run_until_caught_up(query)
     stored = spark.read.parquet(out)
     assert stored.count() == metrics.select("record_id").distinct().count()
+
+
+def test_long_running_scrape_ingest_picks_up_new_files(spark, sf0001):
+    from fleetlens.streaming import service
+
+    scratch = tempfile.mkdtemp(prefix="run-service-")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    scrapes = read_table(spark, sf0001, "scrapes")
+    _land(scrapes, landing, 1)
+    query = service.start_scrape_ingest(spark, landing, read_table(spark, sf0001, "scrape_targets"), out,
+                                        service="gpu-fleet", namespace="gpu.telemetry", trigger="1 second")
+    try:
+        query.processAllAvailable()
+        first = I.read_written(spark, I.IngestRun(f"{out}/metrics", f"{out}/rejects")).count()
+        _land(scrapes, landing, 1)
+        query.processAllAvailable()
+        second = I.read_written(spark, I.IngestRun(f"{out}/metrics", f"{out}/rejects")).count()
+    finally:
+        query.stop()
+    assert second == 2 * first > 0
