@@ -132,3 +132,32 @@ def test_ingest_rows_are_valid_and_typed(requests):
     assert temp.service_name == "gpu-fleet"
     ids = {r.record_id for r in valid.collect()}
     assert len(ids) == 8
+
+
+def test_json_round_trip_of_landed_points(spark, sf0001):
+    """Render landed gauge points as OTLP/JSON requests, flatten them, and get the same points back."""
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources.tables import read_table
+
+    metrics = read_table(spark, sf0001, "otel_metrics").filter(
+        F.col("gauge").isNotNull() & F.col("name").isNotNull() & F.col("time_unix_nano").isNotNull()
+        & F.col("gauge.value").isNotNull() & ~F.isnan("gauge.value"))
+    labels = F.coalesce(F.from_json("gauge.attributes", S.STRING_MAP), F.create_map().cast(S.STRING_MAP))
+    kvs = F.transform(F.map_entries(labels), lambda e: F.struct(
+        e["key"].alias("key"), F.struct(e["value"].alias("stringValue")).alias("value")))
+    point = F.struct(kvs.alias("attributes"), F.col("time_unix_nano").cast("string").alias("timeUnixNano"),
+                     F.col("gauge.value").alias("asDouble"))
+    metric = F.struct(F.col("name").alias("name"), F.struct(F.array(point).alias("dataPoints")).alias("gauge"))
+    request = F.struct(F.array(F.struct(F.array(F.struct(F.array(metric).alias("metrics"))).alias("scopeMetrics")))
+                       .alias("resourceMetrics"))
+    rendered = metrics.select(F.monotonically_increasing_id().alias("request_id"),
+                              F.col("time").alias("received_at"), F.to_json(request).alias("payload"))
+    flat = O.flatten_points(rendered).select(
+        "name", O.to_long(F.col("point.timeUnixNano")).alias("t"), O.number_value(F.col("point")).alias("v"),
+        O.attributes_json(F.col("point.attributes")).alias("a"))
+    got = sorted((r.name, r.t, r.v, json.dumps(json.loads(r.a), sort_keys=True)) for r in flat.collect())
+    want = sorted((r.name, r.time_unix_nano, r.value, json.dumps(r.labels or {}, sort_keys=True))
+                  for r in metrics.select("name", "time_unix_nano", F.col("gauge.value").alias("value"),
+                                          labels.alias("labels")).collect())
+    assert got == want and len(got) > 100
