@@ -45,15 +45,23 @@ def service_identity(spark: SparkSession) -> tuple[str, str]:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a local session without one gets its own."""
-    configured = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; a local session without one gets its own.
+
+    ``DataFrame.checkpoint`` writes under the same folder: when the session
+    names one that the SparkContext has not picked up, the context is pointed at it.
+    """
+    sc = spark.sparkContext
+    configured = _conf(spark, "spark.checkpoint.dir")
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

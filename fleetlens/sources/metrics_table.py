@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def insert_new_points(batch: DataFrame, location: str) -> None:
     spark = batch.sparkSession
     fresh = batch.select(*METRICS_COLUMNS).dropDuplicates(["record_id"])
     existing = spark.read.schema(METRICS_SCHEMA).parquet(location).select("date", "record_id")
-    dates = [r.date for r in fresh.select("date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    dates = [r.date for r in batch.select("date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
     if len(dates) <= MAX_PRUNED_DATES:
         known = [d for d in dates if d is not None]
         keep = F.col("date").isin(known) if known else F.lit(False)
@@ -118,4 +119,10 @@ def insert_new_points(batch: DataFrame, location: str) -> None:
         existing = existing.filter(keep)
     new = fresh.join(existing, (fresh["record_id"] == existing["record_id"])
                      & fresh["date"].eqNullSafe(existing["date"]), "left_anti")
-    write_metrics(new, location)
+    # Kept for the write's range-partition sampling and the write itself; lost
+    # blocks are recomputed from the inputs, which the merge does not change.
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_metrics(new, location)
+    finally:
+        new.unpersist()
