@@ -444,3 +444,31 @@ def points_to_table_rows(points: DataFrame) -> DataFrame:
         *[c.cast(S.METRICS_SCHEMA[n].dataType).alias(n) for n, c in cols.items()],
         "request_id", F.when(F.col("_malformed"), F.lit(MALFORMED_PAYLOAD)).alias("reject_reason"),
     )
+
+
+def delivery_lag(requests: DataFrame) -> DataFrame:
+    """Per host and hour of arrival: requests, points, and how far behind their point times they landed.
+
+    host is the point's 'Hostname' attribute, else the resource's 'host.name'.
+    The lag of a point is ``received_at`` minus its time, in seconds; every
+    landed request counts, so a payload delivered again hours later shows up
+    as a long lag. Percentiles are exact and linearly interpolated.
+    """
+    points = flatten_points(requests).select(
+        "request_id", "received_at",
+        F.coalesce(attribute_text(F.col("point.attributes"), "Hostname"),
+                   attribute_text(F.col("resource.attributes"), "host.name")).alias("host"),
+        to_long(F.col("point.timeUnixNano")).alias("_nanos"),
+    ).filter(F.col("_nanos").isNotNull())
+    lag = (F.unix_micros("received_at") - F.floor(F.col("_nanos").cast("decimal(20,0)") / 1000).cast("long")) / 1e6
+    hour = F.timestamp_micros(F.unix_micros("received_at") - F.pmod(F.unix_micros("received_at"), F.lit(3_600_000_000)))
+    agg = points.groupBy("host", hour.alias("hour")).agg(
+        F.countDistinct("request_id").alias("requests"),
+        F.count(F.lit(1)).alias("points"),
+        F.percentile(lag, F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
+        F.max(lag).alias("lag_max_s"),
+    )
+    return agg.select(
+        "host", "hour", "requests", "points",
+        F.col("_p").getItem(0).alias("lag_p50_s"), F.col("_p").getItem(1).alias("lag_p95_s"), "lag_max_s",
+    )

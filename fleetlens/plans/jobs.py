@@ -324,6 +324,11 @@ def flatten_otlp_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.flatten_attributes(_requests(spark, base_dir))
 
 
+def otlp_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host and hour of arrival, how far behind their point times OTLP requests landed."""
+    return O.delivery_lag(_requests(spark, base_dir))
+
+
 def _otlp_run(spark: SparkSession, base_dir: str, job: str, dedupe: bool = False) -> DataFrame:
     service, namespace = service_identity(spark)
     staged = I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace)

@@ -161,3 +161,52 @@ def test_json_round_trip_of_landed_points(spark, sf0001):
                   for r in metrics.select("name", "time_unix_nano", F.col("gauge.value").alias("value"),
                                           labels.alias("labels")).collect())
     assert got == want and len(got) > 100
+
+
+def _interpolated(values, p):
+    ordered = sorted(values)
+    pos = p * (len(ordered) - 1)
+    lo = int(pos)
+    hi = min(lo + 1, len(ordered) - 1)
+    return ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
+
+
+def test_delivery_lag_matches_a_plain_parse(spark, sf001):
+    """Brute force: parse every payload with the json module and group the lags by hand."""
+    from collections import defaultdict
+
+    from fleetlens.sources.tables import read_table
+
+    requests = read_table(spark, sf001, "otlp_requests")
+    groups = defaultdict(lambda: {"requests": set(), "lags": []})
+    for r in requests.collect():
+        try:
+            payload = json.loads(r.payload)
+        except ValueError:
+            continue
+        received_us = int(r.received_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000 + 0.5) \
+            if r.received_at.tzinfo is None else int(r.received_at.timestamp() * 1_000_000 + 0.5)
+        hour_us = received_us - received_us % 3_600_000_000
+        for rm in payload.get("resourceMetrics") or []:
+            res_host = next((a["value"].get("stringValue") for a in (rm.get("resource") or {}).get("attributes") or []
+                             if a["key"] == "host.name"), None)
+            for sm in rm.get("scopeMetrics") or []:
+                for m in sm.get("metrics") or []:
+                    kind = next(k for k in ("gauge", "sum", "histogram", "exponentialHistogram", "summary") if k in m)
+                    for p in m[kind].get("dataPoints") or []:
+                        if p.get("timeUnixNano") is None:
+                            continue
+                        host = next((a["value"].get("stringValue") for a in p.get("attributes") or []
+                                     if a["key"] == "Hostname"), None) or res_host
+                        g = groups[(host, hour_us)]
+                        g["requests"].add(r.request_id)
+                        g["lags"].append((received_us - int(p["timeUnixNano"]) // 1000) / 1e6)
+    out = O.delivery_lag(requests).collect()
+    assert len(out) == len(groups) > 0
+    for row in out:
+        hour_us = int(row.hour.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        g = groups[(row.host, hour_us)]
+        assert (row.requests, row.points) == (len(g["requests"]), len(g["lags"]))
+        assert abs(row.lag_max_s - max(g["lags"])) < 1e-6
+        assert abs(row.lag_p50_s - _interpolated(g["lags"], 0.5)) < 1e-6
+        assert abs(row.lag_p95_s - _interpolated(g["lags"], 0.95)) < 1e-6
