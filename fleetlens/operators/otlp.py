@@ -452,7 +452,10 @@ def delivery_lag(requests: DataFrame) -> DataFrame:
     host is the point's 'Hostname' attribute, else the resource's 'host.name'.
     The lag of a point is ``received_at`` minus its time, in seconds; every
     landed request counts, so a payload delivered again hours later shows up
-    as a long lag. Percentiles are exact and linearly interpolated.
+    as a long lag. Lags are continuous, so an exact percentile would hold
+    every distinct lag of a group in one task; the p50 and p95 come from
+    Spark's bounded quantile sketch instead (at most 1% rank error), and the
+    maximum is exact.
     """
     points = flatten_points(requests).select(
         "request_id", "received_at",
@@ -465,7 +468,7 @@ def delivery_lag(requests: DataFrame) -> DataFrame:
     agg = points.groupBy("host", hour.alias("hour")).agg(
         F.countDistinct("request_id").alias("requests"),
         F.count(F.lit(1)).alias("points"),
-        F.percentile(lag, F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
+        F.percentile_approx(lag, F.array(F.lit(0.5), F.lit(0.95)), 10000).alias("_p"),
         F.max(lag).alias("lag_max_s"),
     )
     return agg.select(

@@ -163,12 +163,12 @@ def test_json_round_trip_of_landed_points(spark, sf0001):
     assert got == want and len(got) > 100
 
 
-def _interpolated(values, p):
-    ordered = sorted(values)
-    pos = p * (len(ordered) - 1)
-    lo = int(pos)
-    hi = min(lo + 1, len(ordered) - 1)
-    return ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
+def _within_rank_error(values, p, got, error=0.01):
+    """``got`` is a value of the group whose rank is within ``error`` * n of p * n."""
+    n = len(values)
+    below = sum(v < got - 1e-9 for v in values)
+    at_or_below = sum(v <= got + 1e-9 for v in values)
+    return below <= p * n + error * n + 1 and at_or_below >= p * n - error * n - 1
 
 
 def test_delivery_lag_matches_a_plain_parse(spark, sf001):
@@ -208,5 +208,5 @@ def test_delivery_lag_matches_a_plain_parse(spark, sf001):
         g = groups[(row.host, hour_us)]
         assert (row.requests, row.points) == (len(g["requests"]), len(g["lags"]))
         assert abs(row.lag_max_s - max(g["lags"])) < 1e-6
-        assert abs(row.lag_p50_s - _interpolated(g["lags"], 0.5)) < 1e-6
-        assert abs(row.lag_p95_s - _interpolated(g["lags"], 0.95)) < 1e-6
+        assert _within_rank_error(g["lags"], 0.5, row.lag_p50_s)
+        assert _within_rank_error(g["lags"], 0.95, row.lag_p95_s)
