@@ -253,7 +253,11 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed table, the scrape ingest and the OTLP ingest combined into one feed of points."""
+    """The landed table, the scrape ingest and the OTLP ingest combined into one metrics table.
+
+    Each ingest writes its own folder; the union is then appended to the
+    merged table by one writer, so no two jobs write the same folder.
+    """
     service, namespace = service_identity(spark)
     folder = run_dir(spark, "merge_feeds")
     scrape_run = I.prepare_run(spark, f"{folder}/scrape")
@@ -266,6 +270,9 @@ def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
         "scrape": I.read_written(spark, scrape_run),
         "otlp": I.read_written(spark, otlp_run),
     })
+    merged_location = f"{folder}/merged"
+    MT.create_metrics_table(spark, merged_location)
+    MT.write_metrics(merged.select(*S.METRICS_COLUMNS), merged_location)
     return merged.select(
         "feed", "time", "date", "service_name", "name", "metric_type",
         F.coalesce(F.col("gauge.value"), F.col("sum.value")).alias("value"),

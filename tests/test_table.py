@@ -127,3 +127,14 @@ def test_create_table_in_catalog(spark):
     parts = [r for r in spark.sql("DESCRIBE TABLE EXTENDED fleet_test.otel_metrics").collect()
              if r.col_name == "date"]
     assert parts
+
+
+def test_merge_feeds_keeps_every_row(spark, sf0001):
+    from fleetlens.plans import jobs
+
+    merged = jobs.merge_feeds(spark, sf0001)
+    counts = {r.feed: r["count"] for r in merged.groupBy("feed").count().collect()}
+    landed = read_table(spark, sf0001, "otel_metrics").count()
+    assert counts["landed"] == landed
+    assert counts["scrape"] == jobs.scrape_ingest(spark, sf0001).count()
+    assert counts["otlp"] == jobs.otlp_ingest(spark, sf0001).count()
