@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dict):
-        return tuple(sorted(v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
