@@ -13,6 +13,7 @@ from fleetlens.operators.validate import validate_metrics
 from fleetlens.plans import ingest as I
 
 NS = "1772427600000000001"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _kv(key, **value):
@@ -184,8 +185,8 @@ def test_delivery_lag_matches_a_plain_parse(spark, sf001):
             payload = json.loads(r.payload)
         except ValueError:
             continue
-        received_us = int(r.received_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000 + 0.5) \
-            if r.received_at.tzinfo is None else int(r.received_at.timestamp() * 1_000_000 + 0.5)
+        received = r.received_at if r.received_at.tzinfo else r.received_at.replace(tzinfo=dt.timezone.utc)
+        received_us = (received - EPOCH) // dt.timedelta(microseconds=1)
         hour_us = received_us - received_us % 3_600_000_000
         for rm in payload.get("resourceMetrics") or []:
             res_host = next((a["value"].get("stringValue") for a in (rm.get("resource") or {}).get("attributes") or []
@@ -204,7 +205,7 @@ def test_delivery_lag_matches_a_plain_parse(spark, sf001):
     out = O.delivery_lag(requests).collect()
     assert len(out) == len(groups) > 0
     for row in out:
-        hour_us = int(row.hour.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        hour_us = (row.hour.replace(tzinfo=dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
         g = groups[(row.host, hour_us)]
         assert (row.requests, row.points) == (len(g["requests"]), len(g["lags"]))
         assert abs(row.lag_max_s - max(g["lags"])) < 1e-6
