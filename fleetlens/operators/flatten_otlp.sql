@@ -2,7 +2,7 @@
 -- a payload that is not a JSON object gives one reject row.
 WITH req AS (
   SELECT request_id, payload FROM otlp_requests
-  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 ), rm AS (
   SELECT request_id, unnest(json_extract(payload, '$.resourceMetrics[*]')) AS rm FROM req
 ), sm AS (
@@ -50,4 +50,4 @@ FROM points
 UNION ALL
 SELECT request_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'malformed_payload'
 FROM otlp_requests
-WHERE NOT coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
+WHERE NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false)

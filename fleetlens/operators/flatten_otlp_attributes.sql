@@ -1,7 +1,7 @@
 -- Every resource and data-point attribute of every parsable OTLP request as a typed key-value row.
 WITH req AS (
   SELECT request_id, payload FROM otlp_requests
-  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 ), rm AS (
   SELECT request_id, unnest(json_extract(payload, '$.resourceMetrics[*]')) AS rm FROM req
 ), res_attrs AS (
