@@ -13,6 +13,10 @@ Scale notes, shared by all of them:
 * "Newest row per key" is a ``max`` over ``struct(time, value, ...)``: an
   aggregate, so it also combines map-side, instead of a window that would
   gather a hot key's rows into one task.
+* Over the date-partitioned table, feed an analysis the output of
+  :func:`fleetlens.sources.metrics_table.read_metrics`, which adds the date
+  bound that prunes folders; the analyses themselves filter on ``time`` only,
+  so a point whose stored date disagrees with its time is still counted.
 * Exact percentiles keep one counter per distinct value of a group
   (``percentile``); utilization has at most a few hundred distinct values,
   so the buffers stay small however many rows a group has. The ``*_approx``
