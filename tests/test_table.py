@@ -138,3 +138,15 @@ def test_merge_feeds_keeps_every_row(spark, sf0001):
     assert counts["landed"] == landed
     assert counts["scrape"] == jobs.scrape_ingest(spark, sf0001).count()
     assert counts["otlp"] == jobs.otlp_ingest(spark, sf0001).count()
+
+
+def test_analysis_over_pruned_scan_matches_landed_table(spark, sf001):
+    from fleetlens.plans import analyses as A
+
+    location = os.path.join(_fresh(), "metrics")
+    MT.create_metrics_table(spark, location)
+    landed = read_table(spark, sf001, "otel_metrics")
+    MT.write_metrics(landed, location)
+    scanned = MT.read_metrics(spark, location, names=[S.GPU_UTIL], as_of=AS_OF, lookback=A.HOUR)
+    direct = A.utilization_percentiles(landed, as_of=AS_OF).collect()
+    assert A.utilization_percentiles(scanned, as_of=AS_OF).collect() == direct and direct
