@@ -82,6 +82,10 @@ def start_live_views(
 ) -> dict[str, StreamingQuery]:
     """Keep the named live views current over the metrics files in ``metrics_folder``.
 
+    The folder must only ever gain files (landed point files, or a streaming
+    file sink's output): files replaced in place, as a re-run ingest batch
+    replaces its own, would be read again.
+
     Read a view's current result with ``live.read_live_view(spark, live.VIEWS[name], f"{folder}/{name}/results")``.
     """
     queries = {}
