@@ -21,6 +21,7 @@ from fleetlens.operators.resource import promote_columns, upsert_resource
 from fleetlens.operators.validate import with_reject_reason
 from fleetlens.schema import DEFAULT_KEEP_PATTERN, METRICS_COLUMNS, METRICS_SCHEMA, STRING_MAP
 from fleetlens.sources.metrics_table import create_metrics_table, insert_new_points, write_metrics
+from fleetlens.sources.tables import read_or_empty
 
 DELIVERED = "delivered"
 
@@ -89,7 +90,7 @@ def prepare_run(spark: SparkSession, folder: str) -> IngestRun:
 
 def read_written(spark: SparkSession, run: IngestRun) -> DataFrame:
     """The points a run wrote, read back from the metrics table."""
-    return spark.read.schema(METRICS_SCHEMA).parquet(run.metrics_location).select(*METRICS_COLUMNS)
+    return read_or_empty(spark, METRICS_SCHEMA, run.metrics_location).select(*METRICS_COLUMNS)
 
 
 def otlp_points(requests: DataFrame, *, service: str, namespace: str) -> DataFrame:

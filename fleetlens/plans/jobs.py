@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens import schema as S
 from fleetlens.operators import feeds as F_
@@ -25,7 +26,7 @@ from fleetlens.plans import ingest as I
 from fleetlens.schema import METRICS_SCHEMA
 from fleetlens.settings import report_as_of, run_dir, service_identity
 from fleetlens.sources import metrics_table as MT
-from fleetlens.sources.tables import read_table, spread
+from fleetlens.sources.tables import read_or_empty, read_table, spread
 from fleetlens.streaming import ingest as SI
 from fleetlens.streaming import live as L
 
@@ -413,8 +414,8 @@ def otlp_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "otlp_stream_ingest")
     landed = SI.read_landing(spark, base_dir, "otlp_requests")
     out = stream_ingest_run(landed, otlp_pipeline(spark), folder, OTLP_LOG_COLUMNS)
-    delivered = spark.read.parquet(out.log_location)
-    return I.otlp_ingest_view(delivered)
+    log_schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("request_id", T.LongType(), True)])
+    return I.otlp_ingest_view(read_or_empty(spark, log_schema, out.log_location))
 
 
 def live_view_run(spark: SparkSession, stream: DataFrame, name: str, folder: str) -> DataFrame:

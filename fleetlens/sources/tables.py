@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens.schema import TABLE_SCHEMAS
 
@@ -17,6 +19,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_or_empty(spark: SparkSession, schema: StructType, location: str) -> DataFrame:
+    """Parquet at ``location`` with ``schema``; an empty frame when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "otel_metrics")
 

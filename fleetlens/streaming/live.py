@@ -30,6 +30,7 @@ from fleetlens import schema as S
 from fleetlens.functions.labels import with_labels
 from fleetlens.functions.timewin import hour_of, minute_of, utc_date_of
 from fleetlens.plans import analyses as A
+from fleetlens.sources.tables import read_or_empty
 from fleetlens.streaming.ingest import BATCH_COLUMN, read_landing, write_batch
 
 
@@ -176,7 +177,7 @@ def result_schema(spark: SparkSession, view: LiveView) -> T.StructType:
 def current_state(spark: SparkSession, results: str, view: LiveView) -> DataFrame:
     """The newest version of every group across the written micro-batches (NULL keys included)."""
     keys = view.keys
-    versions = spark.read.schema(result_schema(spark, view)).parquet(results)
+    versions = read_or_empty(spark, result_schema(spark, view), results)
     values = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
     newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
