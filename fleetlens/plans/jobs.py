@@ -391,7 +391,7 @@ def stream_ingest_run(
     """
     targets = SI.StreamTargets(
         f"{folder}/metrics", f"{folder}/rejects",
-        f"{folder}/delivered" if log_columns else None, tuple(log_columns), dedupe,
+        f"{folder}/delivered" if log_columns else None, tuple(log_columns), dedupe, f"{folder}/counts",
     )
     query = SI.start_ingest(landed, pipeline, targets, f"{folder}/checkpoint", available_now=True)
     SI.run_until_caught_up(query)

@@ -59,6 +59,8 @@ class StreamTargets:
 
     With ``dedupe`` a point whose ``record_id`` is already stored (by an
     earlier micro-batch, or earlier in the same one) is not stored again.
+    ``counts_location`` receives each micro-batch's points per outcome
+    (``delivered`` or the reject reason), for watching a running ingest.
     """
 
     metrics_location: str
@@ -66,6 +68,7 @@ class StreamTargets:
     log_location: str | None = None
     log_columns: Sequence[str] = ()
     dedupe: bool = False
+    counts_location: str | None = None
 
 
 def stored_before(spark: SparkSession, location: str, batch_id: int) -> DataFrame | None:
@@ -106,6 +109,10 @@ def ingest_batch_writer(
             write_batch(staged.filter(F.col("reject_reason").isNotNull()), targets.rejects_location, batch_id)
             if targets.log_location:
                 write_batch(valid.select(*targets.log_columns), targets.log_location, batch_id)
+            if targets.counts_location:
+                outcome = F.coalesce(F.col("reject_reason"), F.lit("delivered")).alias("outcome")
+                counts = staged.groupBy(outcome).agg(F.count(F.lit(1)).alias("points"))
+                write_batch(counts, targets.counts_location, batch_id)
         finally:
             staged.unpersist()
 

@@ -41,7 +41,8 @@ def start_scrape_ingest(
         return I.scrape_points(spread(batch), targets, service=service, namespace=namespace,
                                broadcast_targets=small)
 
-    out = SI.StreamTargets(f"{folder}/metrics", f"{folder}/rejects", dedupe=dedupe)
+    out = SI.StreamTargets(f"{folder}/metrics", f"{folder}/rejects", dedupe=dedupe,
+                           counts_location=f"{folder}/counts")
     landed = SI.read_landing(spark, landing, "scrapes", max_files, pattern)
     return SI.start_ingest(landed, pipeline, out, f"{folder}/checkpoint", trigger=trigger,
                            name="scrape_ingest")
@@ -65,7 +66,7 @@ def start_otlp_ingest(
         return I.otlp_points(spread(batch), service=service, namespace=namespace)
 
     out = SI.StreamTargets(f"{folder}/metrics", f"{folder}/rejects", f"{folder}/delivered",
-                           (*METRICS_COLUMNS, "request_id"), dedupe)
+                           (*METRICS_COLUMNS, "request_id"), dedupe, f"{folder}/counts")
     landed = SI.read_landing(spark, landing, "otlp_requests", max_files, pattern)
     return SI.start_ingest(landed, pipeline, out, f"{folder}/checkpoint", trigger=trigger,
                            name="otlp_ingest")

@@ -121,3 +121,5 @@ def test_long_running_scrape_ingest_picks_up_new_files(spark, sf0001):
     finally:
         query.stop()
     assert second == 2 * first > 0
+    counts = spark.read.parquet(f"{out}/counts").groupBy("outcome").sum("points").collect()
+    assert {r.outcome: r["sum(points)"] for r in counts}["delivered"] == second
