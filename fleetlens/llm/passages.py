@@ -21,25 +21,34 @@ from fleetlens.llm.tables import restored
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def _finish(texts: list[bytes], marked: list[np.ndarray]) -> pd.DataFrame:
-    rows = []
-    for text, gone in zip(texts, marked, strict=True):
-        removed = int(gone.sum())
-        kept = b"" if removed == len(gone) else b" ".join(w for w, g in zip(_WORD.findall(text), gone.tolist(), strict=True) if not g) if removed else b" ".join(_WORD.findall(text))
-        rows.append((kept.decode("utf-8", "surrogatepass"), len(gone), removed))
-    return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
-
-
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
+def _finish(spacing: bool):
+    def of(texts: list[bytes], marked: list[np.ndarray]) -> pd.DataFrame:
+        rows = []
+        for text, gone in zip(texts, marked, strict=True):
+            removed = int(gone.sum())
+            if removed == len(gone) > 0:
+                text = b""
+            elif removed:
+                text = b" ".join(w for w, g in zip(_WORD.findall(text), gone.tolist(), strict=True) if not g)
+            elif not spacing:
+                text = b" ".join(_WORD.findall(text))
+            rows.append((text.decode("utf-8", "surrogatepass"), len(gone), removed))
+        return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
+
+    return of
+
+
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 13, spacing: bool = False) -> DataFrame:
     """``docs`` with the words that are left of each text, joined by blanks, and the columns ``n_words`` and ``n_removed``.
 
     A word goes if it lies in ``window`` consecutive words that also occur in a document with a
-    smaller id. Texts are judged as they came, not by what is left of them. Null and empty texts
+    smaller id. Texts are judged as they came, not by what is left of them. With ``spacing``, texts
+    that lose nothing keep their white space. Null and empty texts
     give an empty text and zeros; rows that share an id don't remove each other's words; a null id
     comes after all others. Columns of ``docs`` named like the new ones are replaced.
     """
     gram = max(1, min(5, window // 2))
-    found = repeated(docs, doc_id, text, Windows(word_symbols, window, gram, within=False), _finish, "kept string, n_words long, n_removed long")
+    found = repeated(docs, doc_id, text, Windows(word_symbols, window, gram, within=False), _finish(spacing), "kept string, n_words long, n_removed long")
     return restored(found, docs, text, {text: F.col("kept"), "n_words": F.col("n_words"), "n_removed": F.col("n_removed")})
 
 
