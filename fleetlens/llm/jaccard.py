@@ -5,19 +5,26 @@ first; two sets as alike as asked must share a shingle among the first few of ea
 cut into fragments. Fragments of the start of each set give candidate pairs; the overlap of a pair
 is counted in each fragment separately and summed.
 
-Sets that are equal are one node from the start. In a fragment's shingle with many sets, each set is
-first compared with its neighbours and with the smallest only. What that links becomes one
-component, and afterwards every remaining pair across components is compared, so no link between
-components is lost, and a group of copies never turns into all of its pairs.
+Sets that are equal are one node from the start. Under a shingle with many sets, each set is first
+compared with its neighbours in size and with the one that has the fewest rare shingles only, mostly
+the text that the others were copied from. What that links becomes one component, and afterwards
+every remaining pair across components is considered, so no link between components is lost, and a
+group of copies does not turn into all of its pairs.
+
+Before any overlap is counted, a pair must pass a bound: each set has a bit map in which a bit tells
+whether an odd number of its shingles fall there. Two maps differ in no more bits than the sets
+differ in shingles, so the bound rejects only pairs that aren't alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -30,6 +37,10 @@ from fleetlens.settings import shared_dir
 FREQUENT = 1 << 17
 #: Into so many fragments a pair's overlap is divided, as a power of two.
 FRAGMENT_BITS = 3
+#: Bits of the map that tells which sets are asked for: half a megabyte.
+SLOTS = 1 << 22
+#: 64-bit words of a set's bit map.
+WORDS = 16
 #: Up to so many sets under one shingle are compared each with each at once.
 FEW = 4
 
@@ -49,8 +60,14 @@ def _signature(found: np.ndarray) -> int:
     return int((mix(found).sum(dtype=U64) + U64(len(found))).view(np.int64)) if len(found) else 0
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """The set's bit map: of each bit, whether an odd number of shingles fall on it."""
+    odd = np.bincount((found & U64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(n: int, id_column: str):
-    """Each document's signature and set size, and the shingles that several sets of a batch share."""
+    """Each document's signature, set size and bit map, and the shingles that several sets of a batch share."""
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -58,7 +75,7 @@ def _summaries(n: int, id_column: str):
             for first, texts in slices(frame["text"]):
                 for i, found in enumerate(shingles(texts, n), first):
                     signature = _signature(found)
-                    rows.append((ids[i], signature, len(found)))
+                    rows.append((ids[i], signature, len(found), _parity(found)))
                     if signature not in seen:
                         seen.add(signature)
                         sets.append(found)
@@ -66,8 +83,8 @@ def _summaries(n: int, id_column: str):
             at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, int)
             count = np.diff(np.concatenate((at, [len(every)])))
             often = count >= 3
-            docs = pd.DataFrame(rows, columns=["id", "signature", "n"])
-            yield pd.concat([docs.assign(shingle=None), pd.DataFrame({"id": None, "signature": None, "n": count[often], "shingle": every[at[often]].view(np.int64)})]).astype(
+            docs = pd.DataFrame(rows, columns=["id", "signature", "n", "bits"])
+            yield pd.concat([docs.assign(shingle=None), pd.DataFrame({"id": None, "signature": None, "n": count[often], "bits": None, "shingle": every[at[often]].view(np.int64)})]).astype(
                 {"id": "string", "signature": "Int64", "n": "Int64", "shingle": "Int64"})
 
     return of
@@ -82,33 +99,34 @@ def _starts(n: int, percent: int, parts: int, frequent: np.ndarray):
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            keys, owners, sizes, seen = [], [], [], set()
+            keys, owners, sizes, rare, seen = [], [], [], [], set()
             for _, texts in slices(frame["text"]):
                 for found in shingles(texts, n):
                     signature = _signature(found)
                     if not len(found) or signature in seen:
                         continue
                     seen.add(signature)
-                    order = found >> U64(1)
+                    order, size = found >> U64(1), len(found)
+                    often = np.zeros(size, bool)
                     if len(frequent):
                         at = np.searchsorted(frequent["shingle"], found)
                         at[at == len(frequent)] = 0
                         often = frequent["shingle"][at] == found
                         order[often] = U64(1 << 63) | frequent["rank"][at[often]]
-                    size = len(found)
                     first = size - int(_least_shared(np.int64(size), percent)) + 1
                     keys.append(np.partition(order, first - 1)[:first] if first < size else order)
                     owners.append(np.full(len(keys[-1]), signature, np.int64))
                     sizes.append(np.full(len(keys[-1]), size, np.uint32))
+                    rare.append(np.full(len(keys[-1]), size - often.sum(), np.uint32))
             if not keys:
                 continue
-            key, owner, size = np.concatenate(keys), np.concatenate(owners), np.concatenate(sizes)
+            key, owner, size, few = (np.concatenate(x) for x in (keys, owners, sizes, rare))
             part = (mix(key) % U64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             yield pd.DataFrame(
-                [(int(part[x[0]]), pack(key[x]), pack(owner[x]), pack(size[x])) for x in np.split(order, cuts)],
-                columns=["part", "shingle", "signature", "n"])
+                [(int(part[x[0]]), pack(key[x]), pack(owner[x]), pack(size[x]), pack(few[x])) for x in np.split(order, cuts)],
+                columns=["part", "shingle", "signature", "n", "rare"])
 
     return of
 
@@ -118,11 +136,12 @@ def _candidates(percent: int):
 
     def of(frame: pd.DataFrame) -> pd.DataFrame:
         key, owner, size = unpack_all(frame["shingle"], np.uint64), unpack_all(frame["signature"], np.int64), unpack_all(frame["n"], np.uint32).astype(np.int64)
+        rare = unpack_all(frame["rare"], np.uint32)
         order = np.lexsort((owner, size, key))
-        key, owner, size = key[order], owner[order], size[order]
+        key, owner, size, rare = key[order], owner[order], size[order], rare[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-        key, owner, size = key[new], owner[new], size[new]
+        key, owner, size, rare = key[new], owner[new], size[new], rare[new]
         at = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         count = np.diff(np.concatenate((at, [len(key)])))
         group = np.repeat(np.arange(len(at)), count)
@@ -132,8 +151,8 @@ def _candidates(percent: int):
             x = x[(count[group[x]] <= FEW) | (step == 1)]
             pairs.append((x, x + step))
         many = np.flatnonzero(count[group] > FEW)
-        lowest = np.lexsort((owner, group))[at]  # the smallest signature under each shingle: mostly the same set for all copies
-        pairs.append((many, lowest[group[many]]))
+        centre = np.lexsort((owner, rare, group))[at]
+        pairs.append((many, centre[group[many]]))
         a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
         fit = (owner[a] != owner[b]) & (np.minimum(size[a], size[b]) >= _least_shared(np.maximum(size[a], size[b]), percent))
         a, b = owner[a[fit]], owner[b[fit]]
@@ -146,17 +165,21 @@ def _candidates(percent: int):
     return of
 
 
-def _fragments(n: int):
-    """Each set, cut into fragments of the shingle order."""
+def _fragments(n: int, asked: np.ndarray):
+    """The sets that the bit map of signatures asks for, cut into fragments of the shingle order."""
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            rows, seen = [], set()
             for _, texts in slices(frame["text"]):
-                rows = []
                 for found in shingles(texts, n):
+                    signature = _signature(found)
+                    if not len(found) or not asked[signature % SLOTS] or signature in seen:
+                        continue
+                    seen.add(signature)
                     cuts = np.searchsorted(found, np.arange(1, 1 << FRAGMENT_BITS, dtype=U64) << U64(64 - FRAGMENT_BITS))
-                    rows += [(_signature(found), len(found), i, pack(x)) for i, x in enumerate(np.split(found, cuts)) if len(x)]
-                yield pd.DataFrame(rows, columns=["signature", "n", "fragment", "shingles"])
+                    rows += [(signature, len(found), i, pack(x)) for i, x in enumerate(np.split(found, cuts)) if len(x)]
+            yield pd.DataFrame(rows, columns=["signature", "n", "fragment", "shingles"])
 
     return of
 
@@ -175,6 +198,28 @@ def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and bit maps leave room for enough in common."""
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    differ = reduce(add, [F.bit_count(F.col(f"{a}w{i}").bitwiseXOR(F.col(f"{b}w{i}"))) for i in range(WORDS)])
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
+
+
+def _sets_of(texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """The whole sets that the pairs ask for, in fragments.
+
+    Tasks know what is asked for by a bit map of fixed size; the few sets that share a bit with one
+    asked for fall out when pairs are joined. So whole texts need not be shuffled.
+    """
+    maps = pairs.select(F.explode(F.array("a", "b")).alias("slot")).select(F.pmod("slot", F.lit(SLOTS)).alias("slot"))
+    maps = maps.groupBy(F.floor(F.col("slot") / 32768).alias("at")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).toPandas()
+    asked = np.zeros((SLOTS // 32768, 32768), bool)
+    for at, bits in zip(maps["at"], maps["bits"], strict=True):
+        asked[int(at)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    found = texts.select("text").mapInPandas(_fragments(n, asked.ravel()), "signature long, n long, fragment int, shingles binary")
+    return found.dropDuplicates(["signature", "fragment"]).checkpoint()
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: the size of its shingle set and the smallest id it is linked with.
 
@@ -188,7 +233,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     shared_dir(spark)
     parts = blocks(spark)
     texts = docs.select(F.col(f"`{doc_id}`").cast("string").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    summary = texts.mapInPandas(_summaries(n, "id"), "id string, signature long, n long, shingle long").checkpoint()
+    summary = texts.mapInPandas(_summaries(n, "id"), "id string, signature long, n long, bits array<long>, shingle long").checkpoint()
     rows = summary.where("shingle is null").select(F.col("id").cast("long").alias("id"), "signature", "n")
     counts = summary.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT)
     often = counts.toPandas()
@@ -197,33 +242,31 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     frequent.sort(order="shingle")
 
     found = (
-        texts.select("text").mapInPandas(_starts(n, percent, parts, frequent), "part int, shingle binary, signature binary, n binary")
+        texts.select("text").mapInPandas(_starts(n, percent, parts, frequent), "part int, shingle binary, signature binary, n binary, rare binary")
         .repartition(parts, "part").groupBy("part").applyInPandas(_candidates(percent), "a long, b long, shingle long, n long").checkpoint()
     )
+    sets = summary.where("shingle is null and n > 0").select("signature", "n", *[F.col("bits")[i].alias(f"w{i}") for i in range(WORDS)]).dropDuplicates(["signature"]).checkpoint()
     pairs = found.where("b is not null").select("a", "b").distinct()
-    members = found.where("b is null").select(F.col("a").alias("signature"), "shingle", "n")
-    # One text of each set that any pair may ask for.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("signature")).union(members.select("signature")).distinct()
-    holders = rows.join(asked, "signature", "left_semi").groupBy("signature").agg(F.min("id").alias("id")).select(F.col("id").cast("string").alias("id")).distinct()
-    fragments = (
-        texts.join(holders, "id", "left_semi").select("text").mapInPandas(_fragments(n), "signature long, n long, fragment int, shingles binary")
-        .dropDuplicates(["signature", "fragment"]).checkpoint()
+    left, right = (sets.select([F.col(c).alias(f"{x}_{c}") for c in sets.columns]) for x in "ab")
+    near = (
+        pairs.join(left, F.col("a") == F.col("a_signature")).join(right, F.col("b") == F.col("b_signature"))
+        .where(_may_link("a_", "b_", percent)).select("a", "b").checkpoint()
     )
-    links = _links(pairs, fragments, percent).checkpoint()
+    links = _links(near, _sets_of(texts, near, n), percent).checkpoint()
     roots = components(links)
-    # Whatever shares a shingle with another component and hasn't been compared with it.
-    placed = members.join(roots, members["signature"] == roots["node"], "left").select("shingle", "n", "signature", F.coalesce("root", "signature").alias("root"))
+    # Whatever shares a shingle with another component, and may be alike.
+    members = found.where("b is null").select(F.col("a").alias("signature"), "shingle")
+    placed = members.join(roots, members["signature"] == roots["node"], "left").select("shingle", "signature", F.coalesce("root", "signature").alias("root"))
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    placed = placed.join(mixed, "shingle", "left_semi")
-    one, two = placed.alias("x"), placed.alias("y")
+    placed = placed.join(mixed, "shingle", "left_semi").join(sets, "signature")
+    one, two = (placed.select([F.col(c).alias(f"{x}_{c}") for c in placed.columns]) for x in "ab")
     across = (
-        one.join(two, F.expr(f"x.shingle = y.shingle and x.root < y.root and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
-        .select(F.expr("least(x.signature, y.signature)").alias("a"), F.expr("greatest(x.signature, y.signature)").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        one.join(two, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_root") < F.col("b_root")) & _may_link("a_", "b_", percent))
+        .select(F.least("a_signature", "b_signature").alias("a"), F.greatest("a_signature", "b_signature").alias("b")).distinct()
+        .join(near, ["a", "b"], "left_anti").checkpoint()
     )
-    more = _links(across, fragments, percent).checkpoint()
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    if not across.isEmpty():
+        roots = components(links.union(_links(across, _sets_of(texts, across, n), percent)))
     placed = rows.join(roots.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("root", "signature")))
     least = placed.where("n > 0").groupBy("group").agg(F.min("id").alias("component_id"))
