@@ -100,7 +100,7 @@ def _ends(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The rows of each key's earliest and latest places, so that a key that a block holds twice arrives twice."""
     order = np.lexsort((start, doc, key))
     new = np.concatenate(([True], key[order][1:] != key[order][:-1], [True])) if len(key) else np.zeros(1, bool)
-    return order[new[:-1] | new[1:]]
+    return np.sort(order[new[:-1] | new[1:]])  # in the order of the texts, in which places compress best
 
 
 def _sent(kind: int, block: int, parts: int, by: np.ndarray, gram: np.ndarray, key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pd.DataFrame:
@@ -192,6 +192,7 @@ def repeated(docs: DataFrame, doc_id: str, text: str, how: Windows, finish: Call
         for b in np.unique(block):
             mine = np.unique(same[block == b])
             mine = mine[tell[mine]]
+            mine = mine[np.lexsort((start[first[mine]], doc[first[mine]]))]
             x = first[mine]
             if len(x):
                 flags = opened[mine].astype(np.uint32)
