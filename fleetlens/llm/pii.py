@@ -131,6 +131,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found, spans = with_personal_data(docs), F.col("personal_data")
     certain = [k.name for k in KINDS if k.certain]
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in certain]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in certain]
     base = F.sha2(_listed(F.filter(spans, lambda s: s["kind"].isin(certain))), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), _listed(spans).alias("spans"), F.transform(spans, lambda s: s["score"]).alias("scores"))

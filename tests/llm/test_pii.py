@@ -1,5 +1,6 @@
 """Spans of personal data against plain regular expressions. All addresses and numbers are made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -47,3 +48,14 @@ def test_bank_accounts_context_and_redaction(spark):
     clean = {r.doc_id: r.text for r in pii.redacted(docs).collect()}
     assert clean == {0: "iban: <IBAN>, ok", 1: texts[1], 2: "call <PHONE> or <PHONE>", 3: None, 4: "mail <EMAIL>", 5: "from <CARD> on"}
     assert pii.redacted(docs.limit(0)).count() == 0
+
+
+def test_report_counts_and_lists_spans(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = pii.personal_data(spark, sf0001).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = plain(texts[r.doc_id] or "")
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(w.startswith(k + ":") for w in want) for k in PATTERNS)
+        assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("iban")] == want
