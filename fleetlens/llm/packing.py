@@ -14,6 +14,7 @@ import bisect
 import os
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from fleetlens.settings import shared_dir
 SMALL, GROUPS = 1 / 16, 1024
 #: White space next to a blank: a blank then needn't start a new token.
 _JOINED = re.compile(r" \s|\s ")
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 1_200_000
 _encoders: dict[int, "Encoder"] = {}
 
 
@@ -50,7 +51,7 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
