@@ -118,7 +118,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 def scored(docs: DataFrame, model: Model, text: str = "text", column: str = "score") -> DataFrame:
     """``docs`` with the probability that a text is good; null and empty texts get a score too. A column of that name is replaced."""
     kept, stats = [F.col(f"`{c}`") for c in docs.columns if c != column], statistics(F.col(f"`{text}`"))
-    found = docs.select(*kept, F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]).alias(column))
+    # As a generated row, each statistic is computed once; as a plain column, once for every rule that looks at it.
+    found = docs.select(*kept, F.explode(F.array(F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]))).alias(column))
     return found.withColumn(column, model.score({n: F.col(column)[n] for n in stats}))
 
 
