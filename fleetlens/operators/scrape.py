@@ -144,10 +144,12 @@ def keep_metrics(samples: DataFrame, pattern: str = DEFAULT_KEEP_PATTERN) -> Dat
 
 
 def merge_target_labels(scraped: Column, static: Column) -> Column:
-    """Overlay a target's static labels; a clashing scraped value moves to ``exported_<key>``."""
+    """Overlay a target's static labels; a clashing scraped value moves to ``exported_<key>``,
+    unless the target has that key too."""
     static = F.coalesce(static, F.create_map().cast(T.MapType(T.StringType(), T.StringType())))
     clashing = F.map_filter(scraped, lambda k, v: F.map_contains_key(static, k))
     exported = F.transform_keys(clashing, lambda k, v: F.concat(F.lit("exported_"), k))
+    exported = F.map_filter(exported, lambda k, v: ~F.map_contains_key(static, k))
     kept = F.map_filter(
         scraped, lambda k, v: ~F.map_contains_key(static, k) & ~F.map_contains_key(exported, k)
     )

@@ -421,14 +421,14 @@ def nvlink_bandwidth_rate(metrics: DataFrame, *, as_of=None, lookback: dt.timede
     aggregate, so a busy GPU adds at most one row per minute); the rate is the
     change from the previous minute's reading over the time between the two
     readings, using a window over those per-minute rows only. A drop (counter
-    reset) gives NULL; a GPU's first minute in the window has no rate and no row.
+    reset) gives NULL; NaN readings don't count; a GPU's first minute in the window has no rate and no row.
     """
     rows = _points(metrics, [S.NVLINK_BANDWIDTH_TOTAL], as_of, lookback)
     is_gauge = F.col("gauge").isNotNull()
     value = F.when(is_gauge, F.col("gauge.value")).otherwise(F.col("sum.value"))
     attrs = F.when(is_gauge, F.col("gauge.attributes")).otherwise(F.col("sum.attributes"))
     rows = with_labels(rows.select("time", value.alias("value"), attrs.alias("_a")), ["host", "gpu_uuid"],
-                       attributes="_a").filter(F.col("gpu_uuid").isNotNull())
+                       attributes="_a").filter(F.col("gpu_uuid").isNotNull() & (F.col("value").isNull() | ~F.isnan("value")))
     per_minute = rows.groupBy("gpu_uuid", minute_of(F.col("time")).alias("minute")).agg(
         F.max("host").alias("host"), F.max("value").alias("counter_mb"), F.max("time").alias("_at"),
     )

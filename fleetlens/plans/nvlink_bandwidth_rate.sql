@@ -13,7 +13,7 @@ WITH src AS (
   FROM src
 ), per_minute AS (
   SELECT gpu_uuid, date_trunc('minute', time) AS minute, max(host) AS host, max(v) AS counter_mb, max(time) AS read_at
-  FROM lab WHERE gpu_uuid IS NOT NULL GROUP BY 1, 2
+  FROM lab WHERE gpu_uuid IS NOT NULL AND NOT coalesce(isnan(v), false) GROUP BY 1, 2
 ), w AS (
   SELECT *, lag(counter_mb) OVER (PARTITION BY gpu_uuid ORDER BY minute) AS prev,
             lag(read_at) OVER (PARTITION BY gpu_uuid ORDER BY minute) AS prev_at

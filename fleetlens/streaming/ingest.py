@@ -30,12 +30,24 @@ BATCH_COLUMN = "ingest_batch"
 DEFAULT_TRIGGER = "5 seconds"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_landing(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """A file stream over ``folder`` with the table's schema, picking up files matching
-    ``pattern`` (default ``<table>*.parquet``), at most ``max_files`` per micro-batch."""
+    """A file stream over ``folder`` with the table's schema, at most ``max_files`` per micro-batch.
+
+    It picks up files matching ``pattern``. Without one it reads the table ``<table>.parquet``: the
+    part files in it if that is a folder, else the files named ``<table>*.parquet``.
+    """
     glob = pattern or f"{table}*.parquet"
+    if pattern is None and is_folder(spark, f"{folder}/{table}.parquet"):
+        folder, glob = f"{folder}/{table}.parquet", "*.parquet"
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -110,8 +122,10 @@ def ingest_batch_writer(
             if targets.log_location:
                 write_batch(valid.select(*targets.log_columns), targets.log_location, batch_id)
             if targets.counts_location:
-                outcome = F.coalesce(F.col("reject_reason"), F.lit("delivered")).alias("outcome")
-                counts = staged.groupBy(outcome).agg(F.count(F.lit(1)).alias("points"))
+                outcome = F.col("reject_reason").alias("outcome")
+                landed = valid.select(F.lit("delivered").alias("outcome")).unionByName(
+                    staged.filter(F.col("reject_reason").isNotNull()).select(outcome))
+                counts = landed.groupBy("outcome").agg(F.count(F.lit(1)).alias("points"))
                 write_batch(counts, targets.counts_location, batch_id)
         finally:
             staged.unpersist()
@@ -144,14 +158,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def dedupe_stream(points: DataFrame, within: str = "10 minutes") -> DataFrame:
-    """Drop replayed copies from a stream of points, keeping state only for ``within`` of event time.
-
-    Copies of a point share ``record_id`` and ``time``; a copy arriving later
-    than the watermark delay behind the newest time seen is no longer
-    matched (and stays). For an exact dedupe with no such horizon, use the
-    ``dedupe`` option of the streaming ingest, which checks the stored table.
-    """
-    return points.withWatermark("time", within).dropDuplicatesWithinWatermark(["record_id"])

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators.scrape import merge_target_labels
 from fleetlens import schema as S
 from fleetlens.operators import scrape as SC
 from fleetlens.operators.joins import fits_broadcast
@@ -142,3 +143,10 @@ def test_text_round_trip_of_landed_points(spark, sf0001):
                                           (millis * 1_000_000).alias("want_nanos"),
                                           labels.alias("want_labels")).collect())
     assert got == want and len(got) > 100
+
+
+def test_target_may_itself_have_the_exported_label(spark):
+    static = "map('k', 'target', 'exported_k', 'also target')"
+    row = spark.sql(f"select map('k', 'scraped', 'x', '1') as scraped, {static} as static")
+    merged = row.select(merge_target_labels(row["scraped"], row["static"]).alias("labels")).first().labels
+    assert merged == {"x": "1", "k": "target", "exported_k": "also target"}

@@ -64,7 +64,8 @@ def test_live_view_restart_keeps_results_exact(spark, sf001):
     for name in names:
         run(name)
     _land(second, landing, 2)
-    for name in names:
+    assert _rows(run("live_memory_pressure")) == _rows(jobs.live_memory_pressure(spark, sf001))
+    for name in set(names) - {"live_memory_pressure"}:
         sql = sqltext.statement(L.__file__, name, report_as_of(spark))
         assert_same_rows(run(name), sf001, sql)
 
@@ -88,19 +89,12 @@ def test_stream_dedupe_stores_replays_once(spark, sf001):
     assert _rows(streamed) == _rows(batch)
 
 
-def test_watermark_dedupe_drops_copies_within_delay(spark, sf0001):
-    scratch = tempfile.mkdtemp(prefix="run-wm-")
-    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
-    metrics = read_table(spark, sf0001, "otel_metrics").filter("time is not null")
-    _land(metrics, landing, 1)
-    _land(metrics, landing, 1)  # every point landed twice
-    stream = SI.dedupe_stream(L.read_landing(spark, landing, "otel_metrics", max_files=1, pattern="*.parquet"),
-                              within="1000 days")
-    query = (stream.writeStream.foreachBatch(lambda df, bid: SI.write_batch(df, out, bid))
-             .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
-    SI.run_until_caught_up(query)
-    stored = spark.read.parquet(out)
-    assert stored.count() == metrics.select("record_id").distinct().count()
+def test_streams_read_a_table_that_is_a_folder(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="run-folder-")
+    for table in ("scrapes", "otel_metrics", "scrape_targets"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (jobs.live_ingest_rate, jobs.scrape_stream_ingest):
+        assert _rows(job(spark, scratch)) == _rows(job(spark, sf0001)) != []
 
 
 def test_long_running_scrape_ingest_picks_up_new_files(spark, sf0001):
