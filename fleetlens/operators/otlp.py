@@ -71,6 +71,15 @@ RESOURCE_METRICS = _st(
 )
 EXPORT_REQUEST = _st(("resourceMetrics", T.ArrayType(RESOURCE_METRICS)), ("_corrupt_record", _S))
 
+
+
+def _as_text(dtype: T.DataType) -> T.DataType:
+    """The type with a string in place of each plain value."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in dtype.fields])
+    return T.ArrayType(_as_text(dtype.elementType)) if isinstance(dtype, T.ArrayType) else _S
+
+
 # JSON field of each kind -> metric_type (the table's column name).
 KINDS = {
     "gauge": "gauge",
@@ -156,12 +165,17 @@ def attribute_text(kvs: Column, key: str) -> Column:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Parse each payload once; ``_malformed`` marks text that is not a JSON object."""
-    parsed = F.from_json("payload", EXPORT_REQUEST, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    out = requests.select("request_id", "received_at", parsed.alias("_req"))
+    """Parse each payload; ``_malformed`` marks text that is not one JSON object and nothing else.
+
+    Values are read as text and then cast, so that one odd number costs its own field only.
+    """
+    parsed = F.from_json("payload", _as_text(EXPORT_REQUEST), {"columnNameOfCorruptRecord": "_corrupt_record"})
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))  # NULL if anything follows the object
+    more = F.try_variant_get(whole, "$[1]", "string").isNotNull()
+    out = requests.select("request_id", "received_at", parsed.try_cast(EXPORT_REQUEST).alias("_req"), (whole.isNull() | more).alias("_junk"))
     return out.withColumn(
-        "_malformed", F.col("_req").isNull() | F.col("_req._corrupt_record").isNotNull()
-    )
+        "_malformed", F.col("_req").isNull() | F.col("_req._corrupt_record").isNotNull() | F.col("_junk")
+    ).drop("_junk")
 
 
 def _metric_type(m: Column) -> Column:

@@ -211,3 +211,16 @@ def test_delivery_lag_matches_a_plain_parse(spark, sf001):
         assert abs(row.lag_max_s - max(g["lags"])) < 1e-6
         assert _within_rank_error(g["lags"], 0.5, row.lag_p50_s)
         assert _within_rank_error(g["lags"], 0.95, row.lag_p95_s)
+
+
+def test_odd_numbers_keep_their_points_and_trailing_junk_is_rejected(spark):
+    from fleetlens.operators.otlp import parse_requests
+
+    # Made up for the test: a double sent as a string, flags beyond 32 bits, and broken text.
+    point = '{"timeUnixNano":"1","asDouble":"1.5"},{"timeUnixNano":"2","asDouble":2,"flags":4294967295}'
+    good = '{"resourceMetrics":[{"scopeMetrics":[{"metrics":[{"name":"m","gauge":{"dataPoints":[' + point + "]}}]}]}]}"
+    rows = spark.createDataFrame(list(enumerate([good, good + " junk", good + ",{}", "{"])), "request_id long, payload string")
+    got = {r.request_id: r for r in parse_requests(rows.selectExpr("*", "current_timestamp() as received_at")).collect()}
+    assert [got[i]._malformed for i in range(4)] == [False, True, True, True]
+    points = got[0]._req.resourceMetrics[0].scopeMetrics[0].metrics[0].gauge.dataPoints
+    assert [p.asDouble for p in points] == [1.5, 2.0]
