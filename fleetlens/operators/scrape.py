@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from fleetlens import schema as S
 from fleetlens.functions.timewin import nanos_to_timestamp
-from fleetlens.operators.joins import fits_broadcast
 from fleetlens.operators.resource import json_object_of
 from fleetlens.schema import DEFAULT_KEEP_PATTERN
 
@@ -156,21 +155,15 @@ def merge_target_labels(scraped: Column, static: Column) -> Column:
     return F.map_concat(kept, exported, static)
 
 
-def attach_target_labels(
-    samples: DataFrame, targets: DataFrame, broadcast_targets: bool | None = None
-) -> DataFrame:
+def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each target's static labels (cloud, region, ...) to its samples; one row out per row in.
 
-    ``targets`` is the scrape configuration: one row per target. It is
-    broadcast only when its size is checked (by default here, with
-    :func:`fleetlens.operators.joins.fits_broadcast`); otherwise the join
-    shuffles, and adaptive execution splits a target holding many scrapes.
+    ``targets`` is the scrape configuration: one row per target. Spark
+    broadcasts it while it is below ``spark.sql.autoBroadcastJoinThreshold``;
+    otherwise the join shuffles, and adaptive execution splits a target
+    holding many scrapes.
     """
     static = targets.select(F.col("target").alias("_t"), F.col("labels").alias("_static"))
-    if broadcast_targets is None:
-        broadcast_targets = fits_broadcast(targets)
-    if broadcast_targets:
-        static = F.broadcast(static)
     joined = samples.join(static, samples["target"] == static["_t"], "left")
     merged = F.when(
         F.col("reject_reason").isNull() & F.col("labels").isNotNull() & (F.size("_static") > 0),

@@ -343,9 +343,9 @@ def fleet_status_snapshot(
 ) -> DataFrame:
     """One status row per GPU: newest temperature, memory use, utilization p95, XID and throttling.
 
-    One pass over the last 24 hours computes every per-GPU figure with
-    conditional aggregates; only the per-minute throttle check needs its own
-    grouping, and its result (one row per throttled GPU) is joined back.
+    One aggregation over the last 24 hours computes every per-GPU figure but
+    the throttle check, which needs its own grouping by minute: a second scan,
+    of the last hour, whose result (one row per throttled GPU) is joined back.
     """
     moment = Moment(as_of)
     rows = _points(metrics, None, as_of, HOURS_24).filter(F.col("name").startswith(S.GPU_METRIC_PREFIX))
@@ -356,21 +356,23 @@ def fleet_status_snapshot(
 
     def newest(metric: str, lookback: dt.timedelta) -> Column:
         cond = (F.col("name") == metric) & within(lookback)
-        return F.max(F.when(cond, F.struct("time", "value"))).getField("value")
+        return F.max(F.when(cond, F.struct("time", "value", "host")))
 
     is_util = (F.col("name") == S.GPU_UTIL) & within(HOUR)
     status = rows.groupBy("gpu_uuid").agg(
         F.max("host").alias("host"),
         F.max("cloud").alias("cloud"),
         F.max("region").alias("region"),
-        newest(S.GPU_TEMP, MINUTES_5).alias("temp_c"),
+        newest(S.GPU_TEMP, MINUTES_5).getField("value").alias("temp_c"),
         newest(S.FB_USED, MINUTES_5).alias("_used"),
         newest(S.FB_FREE, MINUTES_5).alias("_free"),
         F.percentile(F.when(is_util, F.col("value")), F.lit(p)).alias("util_p95"),
         F.max(F.when(F.col("name") == S.XID_ERRORS, F.col("value"))).alias("max_xid"),
     )
-    total = F.col("_used") + F.col("_free")
-    status = status.withColumn("pct_used", F.round(F.try_divide(F.col("_used") * F.lit(100.0), total), 1))
+    total = F.col("_used.value") + F.col("_free.value")
+    share = F.round(F.try_divide(F.col("_used.value") * F.lit(100.0), total), 1)
+    # Readings from different hosts don't describe one device's memory.
+    status = status.withColumn("pct_used", F.when(F.col("_used.host").eqNullSafe(F.col("_free.host")), share))
 
     hot = rows.filter(within(HOUR) & F.col("name").isin(S.GPU_TEMP, S.SM_CLOCK))
     throttled = (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import otlp as O
 from fleetlens.operators import scrape as SC
-from fleetlens.operators.joins import fits_broadcast
 from fleetlens.operators.resource import promote_columns, upsert_resource
 from fleetlens.operators.validate import with_reject_reason
 from fleetlens.schema import DEFAULT_KEEP_PATTERN, METRICS_COLUMNS, METRICS_SCHEMA, STRING_MAP
@@ -33,13 +32,10 @@ def scrape_points(
     service: str,
     namespace: str,
     pattern: str = DEFAULT_KEEP_PATTERN,
-    broadcast_targets: bool | None = None,
 ) -> DataFrame:
     """Landed scrapes + target labels -> metrics-table rows with ``reject_reason`` (NULL when valid)."""
     samples = SC.keep_metrics(SC.parse_scrapes(scrapes), pattern)
-    if broadcast_targets is None:
-        broadcast_targets = fits_broadcast(targets)
-    labelled = SC.attach_target_labels(samples, targets, broadcast_targets)
+    labelled = SC.attach_target_labels(samples, targets)
     rows = SC.points_to_table_rows(SC.samples_to_metrics(labelled))
     rows = promote_columns(upsert_resource(rows, service, namespace))
     return with_reject_reason(rows)
@@ -61,18 +57,21 @@ def run_ingest(staged: DataFrame, run: IngestRun, *, dedupe: bool = False) -> tu
     lost executor does not send the job back to the raw input. With
     ``dedupe`` the write is an insert-only merge on ``record_id``.
 
-    Returns ``(counts, valid)``: points per outcome, and the valid points
+    Returns ``(counts, valid)``: points per outcome (only stored ones count as delivered), and the valid points
     with any carried columns such as ``request_id``.
     """
     staged = staged.checkpoint(eager=True)
     valid = staged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejects = staged.filter(F.col("reject_reason").isNotNull())
+    counts = ingest_counts(staged)
     if dedupe:
-        insert_new_points(valid, run.metrics_location)
+        added = insert_new_points(valid, run.metrics_location)
+        stored = F.when(F.col("outcome") == DELIVERED, F.lit(added).cast("long")).otherwise(F.col("points"))
+        counts = counts.withColumn("points", stored)
     else:
         write_metrics(valid, run.metrics_location)
     rejects.write.mode("append").parquet(run.rejects_location)
-    return ingest_counts(staged), valid
+    return counts, valid
 
 
 def ingest_counts(staged: DataFrame) -> DataFrame:

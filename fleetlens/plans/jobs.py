@@ -19,14 +19,13 @@ from fleetlens.operators import feeds as F_
 from fleetlens.operators import otlp as O
 from fleetlens.operators import resource as R
 from fleetlens.operators import scrape as SC
-from fleetlens.operators.joins import fits_broadcast
-from fleetlens.operators.validate import with_reject_reason
+from fleetlens.operators.validate import check_schema, with_reject_reason
 from fleetlens.plans import analyses as A
 from fleetlens.plans import ingest as I
 from fleetlens.schema import METRICS_SCHEMA
 from fleetlens.settings import report_as_of, run_dir, service_identity
 from fleetlens.sources import metrics_table as MT
-from fleetlens.sources.tables import read_or_empty, read_table, spread
+from fleetlens.sources.tables import read_or_empty, read_table, spread, table_path
 from fleetlens.streaming import ingest as SI
 from fleetlens.streaming import live as L
 
@@ -160,7 +159,7 @@ def attach_target_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept samples with each target's static labels overlaid."""
     targets = _targets(spark, base_dir)
     samples = SC.keep_metrics(SC.parse_scrapes(_scrapes(spark, base_dir)))
-    return SC.attach_target_labels(samples, targets, fits_broadcast(targets))
+    return SC.attach_target_labels(samples, targets)
 
 
 def samples_to_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +181,11 @@ def promote_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed point with the first validation rule it breaks (NULL when valid)."""
+    """Every landed point with the first validation rule it breaks (NULL when valid).
+
+    Fails if the files' own columns, types or order differ from the metrics table's.
+    """
+    check_schema(spark.read.parquet(table_path(base_dir, "otel_metrics")), carried=())
     return with_reject_reason(_metrics(spark, base_dir)).select("record_id", "name", "metric_type", "reject_reason")
 
 
@@ -256,24 +259,23 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed table, the scrape ingest and the OTLP ingest combined into one metrics table.
 
-    Each ingest writes its own folder; the union is then appended to the
-    merged table by one writer, so no two jobs write the same folder.
+    The union is kept in the checkpoint folder, so that each input is parsed once for the table and
+    for the result.
     """
     service, namespace = service_identity(spark)
-    folder = run_dir(spark, "merge_feeds")
-    scrape_run = I.prepare_run(spark, f"{folder}/scrape")
-    I.run_ingest(I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
-                                 service=service, namespace=namespace), scrape_run)
-    otlp_run = I.prepare_run(spark, f"{folder}/otlp")
-    I.run_ingest(I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace), otlp_run)
+    location = f"{run_dir(spark, 'merge_feeds')}/metrics"
+
+    def valid(points: DataFrame) -> DataFrame:
+        return points.filter(F.col("reject_reason").isNull()).select(*S.METRICS_COLUMNS)
+
     merged = F_.merge_feeds({
         "landed": _metrics(spark, base_dir),
-        "scrape": I.read_written(spark, scrape_run),
-        "otlp": I.read_written(spark, otlp_run),
-    })
-    merged_location = f"{folder}/merged"
-    MT.create_metrics_table(spark, merged_location)
-    MT.write_metrics(merged.select(*S.METRICS_COLUMNS), merged_location)
+        "scrape": valid(I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
+                                        service=service, namespace=namespace)),
+        "otlp": valid(I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace)),
+    }).checkpoint()
+    MT.create_metrics_table(spark, location)
+    MT.write_metrics(merged, location)
     return merged.select(
         "feed", "time", "date", "service_name", "name", "metric_type",
         F.coalesce(F.col("gauge.value"), F.col("sum.value")).alias("value"),
@@ -363,11 +365,9 @@ def otlp_ingest_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
 def scrape_pipeline(spark: SparkSession, base_dir: str):
     service, namespace = service_identity(spark)
     targets = _targets(spark, base_dir)
-    small = fits_broadcast(targets)
 
     def pipeline(batch: DataFrame) -> DataFrame:
-        return I.scrape_points(spread(batch), targets, service=service, namespace=namespace,
-                               broadcast_targets=small)
+        return I.scrape_points(spread(batch), targets, service=service, namespace=namespace)
 
     return pipeline
 

@@ -1,8 +1,9 @@
 """Shapes and vocabulary of the metrics table and of the landed inputs.
 
-Every source is read with one of these declared schemas, never an inferred
-one, so a file that drifts from the expected shape fails the read instead of
-silently changing the types downstream.
+Sources are read with one of these declared schemas, never an inferred one, so
+a drifting file can't change the types downstream. A declared schema hides a
+missing or extra column, though: jobs that must notice one compare the files'
+own schema with :func:`schemas_equal`.
 """
 
 from __future__ import annotations
@@ -131,6 +132,10 @@ TABLE_SCHEMAS = {
 }
 
 
+class SchemaMismatch(ValueError):
+    """The points do not have the metrics table's columns, types and order."""
+
+
 def schemas_equal(actual: T.StructType, expected: T.StructType) -> bool:
     """Names, types and order equal; nullability is ignored (Parquet makes every column nullable)."""
     def strip(dt: T.DataType) -> T.DataType:

@@ -3,7 +3,8 @@
 Every job function takes ``(spark, base_dir)`` and reads these from the
 session, so a scheduler can set them once per run with Spark confs:
 
-* ``spark.fleetlens.asOf`` - the report moment (ISO-8601; UTC unless an offset is given).
+* ``spark.fleetlens.asOf`` - the report moment (ISO-8601; UTC unless an offset is given),
+  or ``now`` for the moment the job starts, as live data needs.
   Unset, jobs report as of the end of the bundled sample fleet's data,
   2026-03-02 06:00 UTC, so that repeated runs over the sample are reproducible.
 * ``spark.fleetlens.serviceName`` / ``spark.fleetlens.serviceNamespace`` - the resource
@@ -34,7 +35,8 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def report_as_of(spark: SparkSession) -> dt.datetime:
-    return to_utc_datetime(_conf(spark, "spark.fleetlens.asOf") or DEFAULT_AS_OF)
+    moment = _conf(spark, "spark.fleetlens.asOf") or DEFAULT_AS_OF
+    return dt.datetime.now(dt.timezone.utc) if moment == "now" else to_utc_datetime(moment)
 
 
 def service_identity(spark: SparkSession) -> tuple[str, str]:

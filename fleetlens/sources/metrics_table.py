@@ -9,51 +9,75 @@ Timestamps are written as INT64 microseconds, which carry those statistics.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.functions.timewin import to_utc_datetime, trailing_window, ts_literal
-from fleetlens.schema import METRICS_COLUMNS, METRICS_SCHEMA
+from fleetlens.schema import METRICS_COLUMNS, METRICS_SCHEMA, SchemaMismatch, schemas_equal
 
 SCHEMA_VERSION = "v2"
 
+# Columns that are folders rather than columns of the files; only streamed tables have the second.
+FOLDER_COLUMNS = ("date", "ingest_batch")
+
 
 def create_metrics_table(spark: SparkSession, location: str, table: str | None = None) -> None:
-    """Register the date-partitioned metrics table at ``location`` (optionally under a catalog name)."""
+    """Create the date-partitioned metrics table at ``location``, optionally under a catalog name.
+
+    Spark puts a table's partition columns last, so the name belongs to a view in the documented
+    column order over the table ``<name>_files``.
+    """
+    spark.createDataFrame([], METRICS_SCHEMA).write.mode("append").partitionBy("date").parquet(location)
     if table is None:
-        spark.createDataFrame([], METRICS_SCHEMA).write.mode("append").partitionBy("date").parquet(location)
         return
     schema_name = table.rsplit(".", 1)[0] if "." in table else None
     if schema_name:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in METRICS_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (date) "
-        f"LOCATION '{location}' TBLPROPERTIES ('fleetlens.schema.version' = '{SCHEMA_VERSION}')"
+        f"CREATE TABLE IF NOT EXISTS {table}_files ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{location}'"
     )
+    ordered = ", ".join(f"`{c}`" for c in METRICS_COLUMNS)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {table} TBLPROPERTIES ('fleetlens.schema.version' = '{SCHEMA_VERSION}') "
+        f"AS SELECT {ordered} FROM {table}_files"
+    )
+    register_dates(spark, table)
 
 
-def laid_out(metrics: DataFrame) -> DataFrame:
-    """Range-partition on (date, time) and sort within partitions.
-
-    Range partitioning splits by row count, so a busy day or a hot GPU is
-    spread over many tasks instead of landing in one, and each task writes
-    to one or two date folders with time-ordered files.
-    """
-    return metrics.repartitionByRange("date", "time").sortWithinPartitions("date", "time", "service_name")
+def register_dates(spark: SparkSession, table: str) -> None:
+    """Make date folders that appends have added visible under the table's catalog name."""
+    spark.sql(f"ALTER TABLE {table}_files RECOVER PARTITIONS")
+    spark.catalog.refreshTable(f"{table}_files")
 
 
-def write_metrics(metrics: DataFrame, location: str) -> None:
-    """Append points to the table at ``location``; no dedupe (see :func:`insert_new_points`)."""
-    spark = metrics.sparkSession
+def check_stored_schema(spark: SparkSession, location: str) -> None:
+    """Raise if files at ``location`` have other columns, types or order than the metrics table."""
+    try:
+        stored = spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return
+        raise
+    in_files = lambda schema: StructType([f for f in schema.fields if f.name not in FOLDER_COLUMNS])
+    if not schemas_equal(in_files(stored), in_files(METRICS_SCHEMA)):
+        raise SchemaMismatch(f"the table at {location} has other columns: {stored.simpleString()}")
+
+
+@contextmanager
+def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
+    """Within it, Parquet files get INT64 timestamps, whose min and max let scans skip row groups."""
     key = "spark.sql.parquet.outputTimestampType"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
-        laid_out(metrics.select(*METRICS_COLUMNS)).write.mode("append").partitionBy("date").parquet(location)
+        yield
     finally:
         if before is None:
             spark.conf.unset(key)
@@ -61,6 +85,30 @@ def write_metrics(metrics: DataFrame, location: str) -> None:
             spark.conf.set(key, before)
 
 
+def laid_out(metrics: DataFrame) -> DataFrame:
+    """Range-partition on (date, time, record_id) and sort within partitions.
+
+    Range partitioning splits by row count, so a busy day or a hot GPU is
+    spread over many tasks instead of landing in one, and each task writes
+    to one or two date folders with time-ordered files. The id splits points
+    that share a time, or have none.
+    """
+    return metrics.repartitionByRange("date", "time", "record_id").sortWithinPartitions("date", "time", "service_name")
+
+
+def write_metrics(metrics: DataFrame, location: str, table: str | None = None) -> None:
+    """Append points to the table at ``location``; no dedupe (see :func:`insert_new_points`).
+
+    Fails if the table there has another shape. With ``table``, its catalog name, new dates are registered.
+    """
+    spark = metrics.sparkSession
+    check_stored_schema(spark, location)
+    with timestamps_with_statistics(spark):
+        laid_out(metrics.select(*METRICS_COLUMNS)).write.mode("append").partitionBy("date").parquet(location)
+    if table is not None:
+        register_dates(spark, table)
+
+
 def read_metrics(
     spark: SparkSession,
     location: str,
@@ -93,36 +141,31 @@ def read_metrics(
     return df
 
 
-# Above this many distinct dates in one batch, the merge scans every date folder instead of listing them.
-MAX_PRUNED_DATES = 1000
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's points whose ``record_id`` isn't ``stored``, each once; both steps share one shuffle."""
+    return batch.select(*METRICS_COLUMNS).join(stored, "record_id", "left_anti").dropDuplicates(["record_id"])
 
 
-def insert_new_points(batch: DataFrame, location: str) -> None:
+def insert_new_points(batch: DataFrame, location: str, table: str | None = None) -> int:
     """Insert-only merge on ``record_id``: append the batch's points the table does not hold yet.
 
-    Copies inside the batch collapse to one (copies of an id are identical,
-    and equal ids have equal times, hence equal dates). Existing ids are found
-    with a left anti join on (date, record_id), reading only the date folders
-    the batch touches: its distinct dates are few and bounded, so they are
-    fetched to prune the scan. Re-running after a stop or retry finds every
-    id already present and adds nothing.
+    Returns how many were added. Existing ids are found with a left anti join,
+    reading only date folders from the batch's first date to its last (equal
+    ids have equal times, hence equal dates). Copies inside the batch then
+    collapse to one, in the join's partitioning. Re-running after a stop or
+    retry finds every id already present and adds nothing.
     """
     spark = batch.sparkSession
-    fresh = batch.select(*METRICS_COLUMNS).dropDuplicates(["record_id"])
-    existing = spark.read.schema(METRICS_SCHEMA).parquet(location).select("date", "record_id")
-    dates = [r.date for r in batch.select("date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(dates) <= MAX_PRUNED_DATES:
-        known = [d for d in dates if d is not None]
-        keep = F.col("date").isin(known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            keep = keep | F.col("date").isNull()
-        existing = existing.filter(keep)
-    new = fresh.join(existing, (fresh["record_id"] == existing["record_id"])
-                     & fresh["date"].eqNullSafe(existing["date"]), "left_anti")
-    # Kept for the write's range-partition sampling and the write itself; lost
-    # blocks are recomputed from the inputs, which the merge does not change.
+    first, last = batch.agg(F.min("date"), F.max("date")).first()
+    in_days = F.col("date").isNull() if first is None else F.col("date").isNull() | F.col("date").between(first, last)
+    existing = spark.read.schema(METRICS_SCHEMA).parquet(location).filter(in_days).select("record_id")
+    new = unseen(batch, existing)
+    # Kept for the write's range-partition sampling, the write itself and the count; lost
+    # blocks are recomputed from the inputs and the ids stored before.
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_metrics(new, location)
+        added = new.count()
+        write_metrics(new, location, table)
     finally:
         new.unpersist()
+    return added

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import METRICS_COLUMNS, TABLE_SCHEMAS
-from fleetlens.sources.metrics_table import laid_out
+from fleetlens.sources.metrics_table import check_stored_schema, laid_out, timestamps_with_statistics
 
 BATCH_COLUMN = "ingest_batch"
 DEFAULT_TRIGGER = "5 seconds"
@@ -56,13 +56,14 @@ def read_landing(
 
 def write_batch(df: DataFrame, location: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows under its id, replacing any earlier attempt of the same batch."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COLUMN)
-        .parquet(location)
-    )
+    with timestamps_with_statistics(df.sparkSession):
+        (
+            df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by, BATCH_COLUMN)
+            .parquet(location)
+        )
 
 
 @dataclass
@@ -143,7 +144,11 @@ def start_ingest(
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream: every ``trigger`` interval, or once over all landed files (``available_now``)."""
+    """Start the ingest stream: every ``trigger`` interval, or once over all landed files (``available_now``).
+
+    Fails if the target table has another shape.
+    """
+    check_stored_schema(landed.sparkSession, targets.metrics_location)
     writer = landed.writeStream.foreachBatch(ingest_batch_writer(pipeline, targets)).option(
         "checkpointLocation", checkpoint
     )

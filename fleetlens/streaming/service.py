@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.joins import fits_broadcast
 from fleetlens.plans import ingest as I
 from fleetlens.schema import METRICS_COLUMNS
 from fleetlens.sources.tables import spread
@@ -35,11 +34,9 @@ def start_scrape_ingest(
     pattern: str = "*.parquet",
 ) -> StreamingQuery:
     """Ingest scrape files landing in ``landing`` into ``folder/metrics`` (rejects in ``folder/rejects``)."""
-    small = fits_broadcast(targets)
 
     def pipeline(batch: DataFrame) -> DataFrame:
-        return I.scrape_points(spread(batch), targets, service=service, namespace=namespace,
-                               broadcast_targets=small)
+        return I.scrape_points(spread(batch), targets, service=service, namespace=namespace)
 
     out = SI.StreamTargets(f"{folder}/metrics", f"{folder}/rejects", dedupe=dedupe,
                            counts_location=f"{folder}/counts")

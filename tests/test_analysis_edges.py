@@ -95,6 +95,17 @@ def test_memory_pressure_threshold_and_zero(spark):
     assert {(r.gpu_uuid, r.pct_used) for r in out} == {("above", 80.0), ("split", 90.0)}
 
 
+def test_snapshot_leaves_out_memory_of_two_hosts(spark):
+    pts = [
+        {"name": S.FB_USED, "time": minutes_before(1), "value": 90.0, "labels": gpu("moved", host="h1")},
+        {"name": S.FB_FREE, "time": minutes_before(1), "value": 10.0, "labels": gpu("moved", host="h2")},
+        {"name": S.FB_USED, "time": minutes_before(1), "value": 90.0, "labels": gpu("stays")},
+        {"name": S.FB_FREE, "time": minutes_before(1), "value": 10.0, "labels": gpu("stays")},
+    ]
+    out = A.fleet_status_snapshot(gauge_rows(spark, pts), as_of=AS_OF).collect()
+    assert {r.gpu_uuid: r.pct_used for r in out} == {"moved": None, "stays": 90.0}
+
+
 def test_underutilized_needs_no_minimum_samples(spark):
     pts = [{"name": S.GPU_UTIL, "time": minutes_before(i + 1), "value": 10.0, "labels": gpu("a")} for i in range(5)]
     pts.append({"name": S.GPU_UTIL, "time": minutes_before(3), "value": 9.0, "labels": gpu("b")})

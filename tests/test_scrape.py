@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetlens.operators.scrape import merge_target_labels
 from fleetlens import schema as S
 from fleetlens.operators import scrape as SC
-from fleetlens.operators.joins import fits_broadcast
 from fleetlens.plans import ingest as I
 from fleetlens.sources.tables import read_table
 
@@ -84,7 +83,7 @@ def test_keep_metrics_is_anchored_and_keeps_rejects(spark):
 def test_target_labels_win_and_keep_scraped_value(spark):
     samples = SC.keep_metrics(SC.parse_scrapes(_scrapes(spark)))
     targets = _targets(spark)
-    out = SC.attach_target_labels(samples, targets, fits_broadcast(targets)).collect()
+    out = SC.attach_target_labels(samples, targets).collect()
     assert len(out) == samples.count()
     h3 = [r for r in out if r.target == "h3:9400"][0]
     assert h3.labels == {"gpu": "0", "exported_cloud_provider": "scraped", "cloud_provider": "gcp"}
@@ -95,7 +94,7 @@ def test_target_labels_win_and_keep_scraped_value(spark):
 
 def test_unknown_target_passes_unchanged(spark):
     samples = SC.parse_scrapes(spark.createDataFrame([("nowhere:1", T0, 'DCGM_A{a="1"} 1')], S.SCRAPES_SCHEMA))
-    out = SC.attach_target_labels(samples, _targets(spark), False).collect()
+    out = SC.attach_target_labels(samples, _targets(spark)).collect()
     assert out[0].labels == {"a": "1"}
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from fleetlens import sqltext
 from fleetlens.plans import ingest as I
 from fleetlens.plans import jobs
@@ -49,6 +51,18 @@ def test_otlp_stream_equals_batch(spark, sf001):
     assert _rows(jobs.otlp_stream_ingest(spark, sf001)) == _rows(jobs.otlp_ingest(spark, sf001))
 
 
+def test_streamed_files_have_time_statistics(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-files-")
+    landed = SI.read_landing(spark, sf0001, "scrapes")
+    out = jobs.stream_ingest_run(landed, jobs.scrape_pipeline(spark, sf0001), folder)
+    files = [f.removeprefix("file://") for f in spark.read.parquet(out.metrics_location).inputFiles()]
+    assert files
+    for file in files:
+        footer = pq.ParquetFile(file)
+        at = footer.schema.names.index("time")
+        assert footer.schema.column(at).physical_type == "INT64"
+
+
 def test_live_view_restart_keeps_results_exact(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="run-live-")
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")

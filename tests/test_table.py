@@ -129,6 +129,76 @@ def test_create_table_in_catalog(spark):
     assert parts
 
 
+def test_catalog_table_shows_appended_rows(spark, sf0001):
+    location, name = os.path.join(_fresh(), "metrics"), "fleet_rows.otel_metrics"
+    MT.create_metrics_table(spark, location, name)
+    batch = read_table(spark, sf0001, "otel_metrics")
+    MT.write_metrics(batch, location, name)
+    assert spark.table(name).columns == S.METRICS_COLUMNS
+    assert spark.table(name).count() == batch.count()
+    later = gauge_rows(spark, [{"name": "x", "time": minutes_before(-5000), "value": 1.0, "labels": {}, "record_id": "later"}])
+    assert MT.insert_new_points(later, location, name) == 1
+    assert spark.table(name).count() == batch.count() + 1
+
+
+def test_validation_job_checks_the_files_own_columns(spark, sf0001):
+    from fleetlens.plans import jobs
+
+    landed = read_table(spark, sf0001, "otel_metrics").limit(5)
+    changed = {
+        "missing": landed.drop("unit"),
+        "extra": landed.withColumn("more", F.lit(1)),
+        "retyped": landed.withColumn("time_unix_nano", F.col("time_unix_nano").cast("string")),
+        "reordered": landed.select(*reversed(landed.columns)),
+        "carried": landed.withColumn("target", F.lit("a")),
+    }
+    for frame in changed.values():
+        folder = _fresh()
+        frame.write.parquet(f"{folder}/otel_metrics.parquet")
+        with pytest.raises(SchemaMismatch):
+            jobs.validate_metrics(spark, folder)
+    assert jobs.validate_metrics(spark, sf0001).count() == read_table(spark, sf0001, "otel_metrics").count()
+
+
+def test_append_to_a_table_of_another_shape_fails(spark, sf0001):
+    landed = read_table(spark, sf0001, "otel_metrics").limit(5)
+    location = os.path.join(_fresh(), "metrics")
+    landed.drop("unit").write.partitionBy("date").parquet(location)
+    with pytest.raises(SchemaMismatch):
+        MT.write_metrics(landed, location)
+
+
+def test_merge_shuffles_the_batch_once_before_the_write(spark, sf0001):
+    batch = read_table(spark, sf0001, "otel_metrics")
+    stored = batch.select("record_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = MT.unseen(batch, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side of the join
+
+
+def test_counts_of_a_deduped_ingest_are_those_stored(spark, sf0001):
+    from fleetlens.plans import ingest, jobs
+
+    run, counts = jobs._scrape_run(spark, sf0001, "counted", dedupe=True)
+    delivered = {r.outcome: r.points for r in counts.collect()}["delivered"]
+    assert delivered == ingest.read_written(spark, run).count()
+
+
+def test_report_moment_can_be_now(spark):
+    from fleetlens.settings import report_as_of
+
+    assert report_as_of(spark) == AS_OF
+    spark.conf.set("spark.fleetlens.asOf", "now")
+    try:
+        assert abs(report_as_of(spark) - dt.datetime.now(dt.timezone.utc)) < dt.timedelta(minutes=1)
+    finally:
+        spark.conf.unset("spark.fleetlens.asOf")
+
+
 def test_merge_feeds_keeps_every_row(spark, sf0001):
     from fleetlens.plans import jobs
 
