@@ -13,7 +13,8 @@ group of copies does not turn into all of its pairs.
 
 Before any overlap is counted, a pair must pass a bound: each set has a bit map in which a bit tells
 whether an odd number of its shingles fall there. Two maps differ in no more bits than the sets
-differ in shingles, so the bound rejects only pairs that aren't alike.
+differ in shingles, so the bound rejects only pairs that aren't alike. A map of fixed size tells
+nothing about large sets, which fill it; these have a second one that is as large as the set.
 """
 
 from __future__ import annotations
@@ -60,10 +61,29 @@ def _signature(found: np.ndarray) -> int:
     return int((mix(found).sum(dtype=U64) + U64(len(found))).view(np.int64)) if len(found) else 0
 
 
-def _parity(found: np.ndarray) -> np.ndarray:
-    """The set's bit map: of each bit, whether an odd number of shingles fall on it."""
-    odd = np.bincount((found & U64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _parity(found: np.ndarray, bits: int = 64 * WORDS) -> np.ndarray:
+    """The set's bit map: of each bit, whether an odd number of shingles fall on it. ``bits`` is a power of two."""
+    odd = np.bincount((found & U64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _large_map(found: np.ndarray) -> bytes | None:
+    """For a set that fills the map of fixed size, one with at least a bit for each shingle."""
+    return _parity(found, 1 << (len(found) - 1).bit_length()).tobytes() if len(found) > 64 * WORDS else None
+
+
+@F.pandas_udf(LongType())
+def _differing(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many bits two maps differ, the larger one folded to the size of the other; 0 if one is missing."""
+    out = []
+    for x, y in zip(a, b, strict=True):
+        if x is None or y is None:
+            out.append(0)
+            continue
+        size = min(len(x), len(y))
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(z, np.uint8).reshape(-1, size), axis=0) for z in (x, y))
+        out.append(int(np.bitwise_count(x ^ y).sum()))
+    return pd.Series(out, dtype="int64")
 
 
 def _summaries(n: int, id_column: str):
@@ -75,7 +95,7 @@ def _summaries(n: int, id_column: str):
             for first, texts in slices(frame["text"]):
                 for i, found in enumerate(shingles(texts, n), first):
                     signature = _signature(found)
-                    rows.append((ids[i], signature, len(found), _parity(found)))
+                    rows.append((ids[i], signature, len(found), _parity(found).view(np.int64), _large_map(found)))
                     if signature not in seen:
                         seen.add(signature)
                         sets.append(found)
@@ -83,8 +103,8 @@ def _summaries(n: int, id_column: str):
             at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else np.zeros(0, int)
             count = np.diff(np.concatenate((at, [len(every)])))
             often = count >= 3
-            docs = pd.DataFrame(rows, columns=["id", "signature", "n", "bits"])
-            yield pd.concat([docs.assign(shingle=None), pd.DataFrame({"id": None, "signature": None, "n": count[often], "bits": None, "shingle": every[at[often]].view(np.int64)})]).astype(
+            docs = pd.DataFrame(rows, columns=["id", "signature", "n", "bits", "map"])
+            yield pd.concat([docs.assign(shingle=None), pd.DataFrame({"id": None, "signature": None, "n": count[often], "bits": None, "map": None, "shingle": every[at[often]].view(np.int64)})]).astype(
                 {"id": "string", "signature": "Int64", "n": "Int64", "shingle": "Int64"})
 
     return of
@@ -190,10 +210,14 @@ def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are alike enough: partial overlaps by fragment, summed."""
-    left = fragments.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("shingles").alias("of_a"))
-    right = fragments.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("shingles").alias("of_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", _shared("of_a", "of_b").alias("shared"))
+    """The pairs that are alike enough: partial overlaps by fragment, summed.
+
+    Both joins use the keys by which the fragments are dealt out, so these are shuffled once.
+    """
+    left = fragments.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("fragment").alias("fragment"), F.col("shingles").alias("of_a"))
+    right = fragments.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("fragment").alias("fragment"), F.col("shingles").alias("of_b"))
+    each = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))).alias("fragment"))
+    partial = each.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", _shared("of_a", "of_b").alias("shared"))
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return total.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
@@ -205,6 +229,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
 
 
+def _maps_allow(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs for which the maps of large sets leave room for enough in common."""
+    left = maps.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("map").alias("map_a"))
+    right = maps.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("map").alias("map_b"))
+    both = pairs.join(left, "a", "left").join(right, "b", "left").withColumn("differ", _differing("map_a", "map_b"))
+    return both.where((F.col("differ") == 0) | (F.col("differ") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))).select("a", "b")
+
+
 def _sets_of(texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """The whole sets that the pairs ask for, in fragments.
 
@@ -217,7 +249,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     for at, bits in zip(maps["at"], maps["bits"], strict=True):
         asked[int(at)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
     found = texts.select("text").mapInPandas(_fragments(n, asked.ravel()), "signature long, n long, fragment int, shingles binary")
-    return found.dropDuplicates(["signature", "fragment"]).checkpoint()
+    return found.dropDuplicates(["signature", "fragment"])
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -233,7 +265,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     shared_dir(spark)
     parts = blocks(spark)
     texts = docs.select(F.col(f"`{doc_id}`").cast("string").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    summary = texts.mapInPandas(_summaries(n, "id"), "id string, signature long, n long, bits array<long>, shingle long").checkpoint()
+    summary = texts.mapInPandas(_summaries(n, "id"), "id string, signature long, n long, bits array<long>, map binary, shingle long").checkpoint()
     rows = summary.where("shingle is null").select(F.col("id").cast("long").alias("id"), "signature", "n")
     counts = summary.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT)
     often = counts.toPandas()
@@ -246,12 +278,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
         .repartition(parts, "part").groupBy("part").applyInPandas(_candidates(percent), "a long, b long, shingle long, n long").checkpoint()
     )
     sets = summary.where("shingle is null and n > 0").select("signature", "n", *[F.col("bits")[i].alias(f"w{i}") for i in range(WORDS)]).dropDuplicates(["signature"]).checkpoint()
+    maps = summary.where("map is not null").select("signature", "n", "map").dropDuplicates(["signature"]).checkpoint()
     pairs = found.where("b is not null").select("a", "b").distinct()
     left, right = (sets.select([F.col(c).alias(f"{x}_{c}") for c in sets.columns]) for x in "ab")
     near = (
         pairs.join(left, F.col("a") == F.col("a_signature")).join(right, F.col("b") == F.col("b_signature"))
-        .where(_may_link("a_", "b_", percent)).select("a", "b").checkpoint()
+        .where(_may_link("a_", "b_", percent)).select("a", "b")
     )
+    near = _maps_allow(near, maps, percent).checkpoint()
     links = _links(near, _sets_of(texts, near, n), percent).checkpoint()
     roots = components(links)
     # Whatever shares a shingle with another component, and may be alike.
@@ -263,10 +297,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     across = (
         one.join(two, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_root") < F.col("b_root")) & _may_link("a_", "b_", percent))
         .select(F.least("a_signature", "b_signature").alias("a"), F.greatest("a_signature", "b_signature").alias("b")).distinct()
-        .join(near, ["a", "b"], "left_anti").checkpoint()
+        .join(near, ["a", "b"], "left_anti")
     )
+    across = _maps_allow(across, maps, percent).checkpoint()
     if not across.isEmpty():
-        roots = components(links.union(_links(across, _sets_of(texts, across, n), percent)))
+        roots = components(links.union(_links(across, _sets_of(texts, across, n), percent)).checkpoint())
     placed = rows.join(roots.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("root", "signature")))
     least = placed.where("n > 0").groupBy("group").agg(F.min("id").alias("component_id"))

@@ -44,6 +44,23 @@ def test_groups_match_all_pairs(spark, seed):
     assert got == groups(rows, 5, 80)
 
 
+def test_long_texts_match_all_pairs(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for size in (900, 1100, 2300, 4500):  # around the sizes at which sets get larger bit maps
+        base = rng.choices(words, k=size)
+        for share in (0, 0.01, 0.018, 0.021, 0.023, 0.03):  # near both sides of the threshold
+            w = list(base)
+            for at in rng.sample(range(size), int(size * share)):
+                w[at] = rng.choice(words)
+            texts.append(" ".join(w))
+        texts.append(" ".join(base[: int(size * 0.81)]))
+    rows = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == groups(rows, 5, 80)
+
+
 def test_empty_table_and_rows_without_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (7, "a b c"), (7, "a b c"), (None, None)], "doc_id long, text string")
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.near_copies(docs).collect()]
