@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import zlib
-from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,45 +22,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.bytelevel import ByteLevel
 from fleetlens.llm.tables import blocks, order_id
 from fleetlens.settings import shared_dir
 
 #: Pieces up to this share of a sequence are small, and the others form at most so many groups.
 SMALL, GROUPS = 1 / 16, 1024
-#: White space next to a blank: a blank then needn't start a new token.
-_JOINED = re.compile(r" \s|\s ")
-_KNOWN_WORDS = 1_200_000
-_encoders: dict[int, "Encoder"] = {}
-
-
-class Encoder:
-    """Token ids by a byte-level tokenizer, with the ids of words kept.
-
-    The tokenizer never joins a blank with what stands before it, unless that is white space. So a
-    text without such places is the sum of its words, each with the blank before it.
-    """
-
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-        self.words: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if _JOINED.search(text) or self.special.search(text):
-            return self._plain([text])[0]
-        first, *rest = text.split(" ")
-        new = list({w for w in rest if w not in self.words})
-        if len(self.words) + len(new) > _KNOWN_WORDS:
-            self.words, new = {}, list(set(rest))
-        self.words.update(zip(new, self._plain([" " + w for w in new]), strict=True))
-        return self._plain([first])[0] + b"".join(map(self.words.__getitem__, rest))
+_encoders: dict[int, ByteLevel] = {}
 
 
 def _pieces(definition: str, capacity: int, end: int):
@@ -70,11 +36,11 @@ def _pieces(definition: str, capacity: int, end: int):
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = hash(definition)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, Encoder(definition))
+        encoder = _encoders.get(key) or _encoders.setdefault(key, ByteLevel(definition, special=True))
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["id"], frame["text"], strict=True):
-                ids = encoder.encode(text) + last
+                ids = encoder.encode(text).astype("<u4").tobytes() + last
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -10,17 +10,18 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetlens.llm import packing
+from fleetlens.llm.bytelevel import ByteLevel
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
 def test_encoder_gives_the_tokenizers_ids():
     with open(FILE, encoding="utf-8") as file:
-        encoder = packing.Encoder(file.read())
+        encoder = ByteLevel(file.read(), special=True)
     rng, tokenizer = random.Random(2), Tokenizer.from_file(FILE)
     bits = ["the", "é𝄞", " ", " ", " ", "\n", "\t", "'s", "'", "12", "!?", " ", "　", "<|endoftext|>", "Thing"]
     for text in ["", " ", "a ", " a", "a b", *["".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(4000)]]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("seed", range(6))
