@@ -5,6 +5,10 @@ the other's transposed links tokens that overlap; where two linked tokens end at
 ends. The product of both tokenizers' matrices over groups then links every pair of ids that share a
 group. Products are formed row by row (Gustavson's method) over plain arrays.
 
+No token of either side reaches over the left side of a blank, so a text is the sum of its words, each
+with the blank before it. Each distinct word of a block of documents is tokenized and aligned once, and
+one more product, of documents over words with words over pairs of ids, gives each document's pairs.
+
 How many documents hold a pair is known only after all texts are read. So documents are written down in
 blocks of bounded size, each with the pairs that occur in it; the pairs are counted over all blocks, and
 each block gets back the counts of its own.
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,12 +28,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bytelevel import ByteLevel, parts
+from fleetlens.llm.bytelevel import ByteLevel
 from fleetlens.llm.symbols import pack, unpack
 from fleetlens.settings import run_dir
 
-#: Characters of a block of documents, about; tokens that are aligned and links that are formed at a time.
-BLOCK, PART_TOKENS, AT_ONCE = 1 << 24, 1 << 18, 1 << 21
+#: Characters of a block of documents, and of the words that are tokenized and aligned at a time, about.
+BLOCK, RUN = 1 << 24, 1 << 16
+#: Links that are formed at a time.
+AT_ONCE = 1 << 21
+#: Blanks at which texts are cut into words.
+_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _loaded: dict[int, tuple[ByteLevel, "Pieces"]] = {}
 
 
@@ -106,93 +115,123 @@ class Pieces:
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.pieces = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("\u2581", " ").encode() for i, n in enumerate(names)]
 
+        #: Whether words can be encoded each for itself: no piece holds a blank behind another character.
+        self.by_word = not any(re.search("[^\u2581]\u2581", n) for n in names)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text that begins with a blank, which the model itself puts before a text."""
         return np.array(self.model.encode(text[1:]), np.uint32)
 
 
-@dataclass
-class Tokens:
-    """A part of a document's text as tokens of both tokenizers; ``doc`` is its place among the documents."""
+class _Index(dict):
+    """Numbers for words in the order in which they come."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
 
-    doc: int
-    a: np.ndarray
-    b: np.ndarray
+def split(text: str) -> list[str]:
+    """The words of a text; all white space but the blank before a word belongs to them."""
+    words = text.split()
+    return words if " ".join(words) == text else _BLANK.split(text)
 
 
-def tokens(doc: int, text: str | None, first: ByteLevel, second: Pieces) -> list[Tokens]:
-    """A text's tokens with a blank before it; none if either side doesn't give back the text's bytes."""
-    out = []
-    for part in parts(" " + text) if text else ():
-        own = Tokens(doc, first.encode(part), second.encode(part))
-        data = part.encode("utf-8", "surrogatepass")
-        if any(b"".join(map(side.pieces.__getitem__, ids.tolist())) != data for side, ids in ((first, own.a), (second, own.b))):
-            return []
-        out.append(own)
-    return out
+def tokenized(words: list[str], side: ByteLevel | Pieces) -> tuple[np.ndarray, np.ndarray] | None:
+    """The ids of words, each with a blank before it, and how many each has; None if they don't give back the words."""
+    text = " " + " ".join(words)
+    ids = side.encode(text)
+    pieces = list(map(side.pieces.__getitem__, ids.tolist()))
+    if b"".join(pieces) != text.encode("utf-8", "surrogatepass"):
+        return None
+    ends = np.cumsum([len(w.encode("utf-8", "surrogatepass")) + 1 for w in words])
+    return ids.astype(np.int64), np.diff(np.searchsorted(np.cumsum(list(map(len, pieces))), ends, "right"), prepend=0)
 
 
-class Block:
-    """Documents that are written down together: their figures, their pairs of ids, and a digest of their groups."""
+class Words:
+    """Distinct words with what their alignment gives: figures, the text of their groups, and pairs of ids."""
 
-    def __init__(self, documents: int, first: ByteLevel, second: Pieces) -> None:
+    def __init__(self, words: list[str], first: ByteLevel, second: Pieces) -> None:
+        self.width = len(second.pieces)
+        self.good = np.zeros(len(words), bool)
+        self.figures = np.zeros((4, len(words)), np.int64)  # tokens of both sides, groups, links
+        self.texts = [""] * len(words)
+        self.found: list[tuple[np.ndarray, ...]] = []
         self.lengths = [np.array([len(p) for p in side.pieces], np.int64) for side in (first, second)]
         self.signs = [[f"{sign}{i}" for sign in signs for i in range(len(side.pieces))] for side, signs in ((first, ",;"), (second, ",|"))]
-        self.digests = [None] * documents
-        self.figures = np.zeros((4, documents), np.int64)  # tokens of both sides, groups, links
-        self.found: list[tuple[np.ndarray, ...]] = []
-
-    def add(self, run: list[Tokens]) -> None:
-        a, b = (np.concatenate([getattr(t, side) for t in run]).astype(np.int64) for side in "ab")
+        start, size = 0, np.cumsum([len(w) + 1 for w in words])
+        while start < len(words):
+            end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + RUN, "right")))
+            last = [i for i in range(start, end) if words[i][-1].isspace()]  # only at the end of a text
+            self._add([i for i in range(start, end) if not words[i][-1].isspace()], words, first, second)
+            for i in last:
+                self._add([i], words, first, second)
+            start = end
+        none = np.zeros(0, np.int64)
+        word, pair, links = map(np.concatenate, zip(*self.found)) if self.found else (none, none, none)
+        self.pairs, pair = np.unique(pair, return_inverse=True)
+        order = np.argsort(word, kind="stable")
+        self.by_pairs = Sparse.of(word[order], pair[order], links[order], len(words))
+
+    def _add(self, run: list[int], words: list[str], first: ByteLevel, second: Pieces) -> None:
+        """Tokenize and align a run of words in one go; if one of them isn't given back, each for itself."""
+        sides = [tokenized([words[i] for i in run], side) for side in (first, second)] if run else [None]
+        if any(side is None for side in sides):
+            for i in run if len(run) > 1 else ():
+                self._add([i], words, first, second)
+            return
+        (a, count_a), (b, count_b) = sides
+        places_of, ends = np.array(run), (np.cumsum(count_a), np.cumsum(count_b))
+        self.good[places_of] = True
         in_a, in_b = groups(self.lengths[0][a], self.lengths[1][b])
-        docs = np.array([t.doc for t in run])
-        ends = np.cumsum([len(t.a) for t in run]), np.cumsum([len(t.b) for t in run])
-        doc_of_group = docs[np.searchsorted(in_a[ends[0] - 1], np.arange(in_a[-1] + 1))]
-        for row, of in zip(self.figures, (doc_of_group[in_a], doc_of_group[in_b], doc_of_group)):
+        of_group = places_of[np.searchsorted(in_a[ends[0] - 1], np.arange(in_a[-1] + 1))]  # a word's end is a group's end
+        for row, of in zip(self.figures, (of_group[in_a], of_group[in_b], of_group)):
             row += np.bincount(of, minlength=len(row))
         for group, x, y, links in linked_ids(a, b, in_a, in_b):
-            self.figures[3] += np.bincount(doc_of_group[group], links, len(self.digests)).astype(np.int64)
-            self.found.append(self._summed(doc_of_group[group], x * len(self.lengths[1]) + y, links))
-        self._digest(run, a, b, in_a, in_b, ends)
-
-    @staticmethod
-    def _summed(doc: np.ndarray, pair: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((pair, doc))
-        doc, pair, links = doc[order], pair[order], links[order]
-        first = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (pair[1:] != pair[:-1]))))
-        return doc[first], pair[first], np.add.reduceat(links, first)
-
-    def _digest(self, run: list[Tokens], a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, ends: tuple) -> None:
-        starts = [np.concatenate(([True], g[1:] != g[:-1])) for g in (in_a, in_b)]
+            np.add.at(self.figures[3], of_group[group], links)
+            self.found.append((of_group[group], x * self.width + y, links))
         text = np.empty(len(a) + len(b), object)
         places = (np.arange(len(a)) + np.searchsorted(in_b, in_a), np.arange(len(b)) + np.searchsorted(in_a, in_b, "right"))
-        for place, ids, start, signs, side in zip(places, (a, b), starts, self.signs, self.lengths):
-            text[place] = list(map(signs.__getitem__, (ids + start * len(side)).tolist()))
-        for t, begin, end in zip(run, np.concatenate(([0], sum(ends)[:-1])), sum(ends)):
-            part = "".join(text[begin:end])
-            if self.digests[t.doc] is None:
-                self.digests[t.doc], part = hashlib.sha256(), part[1:]
-            self.digests[t.doc].update(part.encode())
-
-    def frame(self, ids: np.ndarray) -> pd.DataFrame:
-        """A row for each document, with its pairs' places in the block's list, and one more for this list."""
-        none = np.zeros(0, np.int64)
-        doc, pair, links = self._summed(*map(np.concatenate, zip(*self.found))) if self.found else (none, none, none)
-        pairs, at, times = np.unique(pair, return_inverse=True, return_counts=True)
-        order = np.argsort(-times, kind="stable")  # frequent pairs first, so that their places are small numbers
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        at = place[at]
-        order_of_doc = np.lexsort((at, doc))
-        at, links = at[order_of_doc], links[order_of_doc]
-        cuts = np.searchsorted(doc, np.arange(len(ids) + 1))
-        gaps = np.diff(at, prepend=0)
-        gaps[cuts[:-1][np.diff(cuts) > 0]] = at[cuts[:-1][np.diff(cuts) > 0]]
-        rows = pd.DataFrame({
-            "block": uuid.uuid4().hex, "id": ids, "n_a": self.figures[0], "n_b": self.figures[1], "n_groups": self.figures[2], "n_links": self.figures[3],
-            "groups_sha256": [d.hexdigest() if d else "" for d in self.digests],
-            "pairs": [pack(gaps[s:e].astype(np.int32)) for s, e in zip(cuts, cuts[1:])], "times": [pack(links[s:e]) for s, e in zip(cuts, cuts[1:])]})
-        return pd.concat([rows, pd.DataFrame({"block": rows["block"][:1], "pairs": [pack(pairs[order])], "times": [pack(times[order])]})])
+        for place, ids, group, signs, lengths in zip(places, (a, b), (in_a, in_b), self.signs, self.lengths):
+            opens = np.concatenate(([True], group[1:] != group[:-1]))
+            text[place] = list(map(signs.__getitem__, (ids + opens * len(lengths)).tolist()))
+        text, cuts = text.tolist(), [0, *(ends[0] + ends[1]).tolist()]
+        for word, start, end in zip(run, cuts, cuts[1:]):
+            self.texts[word] = "".join(text[start:end])
+
+
+def _block(ids: np.ndarray, texts: list[str | None], first: ByteLevel, second: Pieces) -> pd.DataFrame:
+    """A row for each document, with its pairs' places in the block's list, and one more row for this list."""
+    index, at = _Index(), []
+    for text in texts:
+        words = [] if not text else split(text) if second.by_word else [text]
+        at.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+    words = Words(list(index), first, second)
+    at = [x if words.good[x].all() else x[:0] for x in at]
+    cuts = np.concatenate(([0], np.cumsum([len(x) for x in at])))
+    word, doc = np.concatenate(at), np.repeat(np.arange(len(at)), np.diff(cuts))
+    figures = [np.bincount(doc, row[word], len(at)).astype(np.int64) for row in words.figures]
+    digests = []
+    for x in at:
+        digest, sign = hashlib.sha256(), 1  # the first group has no sign before it
+        for start in range(0, len(x), RUN):
+            digest.update("".join(map(words.texts.__getitem__, x[start : start + RUN].tolist()))[sign:].encode())
+            sign = 0
+        digests.append(digest.hexdigest() if len(x) else "")
+    found = Sparse.of(doc, word, np.ones(len(word), np.int64), len(at)) @ words.by_pairs
+    times = np.bincount(found.columns, minlength=len(words.pairs))
+    order = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]  # frequent pairs first: small numbers
+    place = np.zeros(len(times), np.int64)
+    place[order] = np.arange(len(order))
+    found = Sparse.of(found.rows(), place[found.columns], found.values, len(at))
+    gaps = np.diff(found.columns, prepend=0)
+    filled = found.starts[:-1][np.diff(found.starts) > 0]
+    gaps[filled] = found.columns[filled]
+    spans = list(zip(found.starts, found.starts[1:]))
+    rows = pd.DataFrame({
+        "block": uuid.uuid4().hex, "id": ids, **dict(zip(("n_a", "n_b", "n_groups", "n_links"), figures)), "groups_sha256": digests,
+        "pairs": [pack(gaps[s:e].astype(np.int32)) for s, e in spans], "times": [pack(found.values[s:e].astype(np.int32)) for s, e in spans]})
+    return pd.concat([rows, pd.DataFrame({"block": rows["block"][:1], "pairs": [pack(words.pairs[order])], "times": [pack(times[order].astype(np.int32))]})])
 
 
 _WRITTEN = "block string, id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
@@ -207,17 +246,7 @@ def _blocks(definition: str, model: bytes):
         for frame in frames:
             size = frame["text"].str.len().fillna(0).cumsum().to_numpy(np.int64) // BLOCK
             for _, rows in frame.groupby(size):
-                block, run, held = Block(len(rows), first, second), [], 0
-                for i, text in enumerate(rows["text"]):
-                    for part in tokens(i, text, first, second):
-                        run.append(part)
-                        held += len(part.a)
-                        if held >= PART_TOKENS:
-                            block.add(run)
-                            run, held = [], 0
-                if run:
-                    block.add(run)
-                yield block.frame(rows["id"].to_numpy())
+                yield _block(rows["id"].to_numpy(), rows["text"].tolist(), first, second)
 
     return of
 
@@ -226,14 +255,14 @@ def _pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for block, pairs, times in zip(frame["block"], frame["pairs"], frame["times"], strict=True):
             pairs = unpack(pairs, np.int64)
-            yield pd.DataFrame({"block": block, "place": np.arange(len(pairs), dtype=np.int32), "pair": pairs, "n": unpack(times, np.int64)})
+            yield pd.DataFrame({"block": block, "place": np.arange(len(pairs), dtype=np.int32), "pair": pairs, "n": unpack(times, np.int32)})
 
 
 def _counted(docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     n, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
     n[counts["place"]], best[counts["place"]] = counts["documents"], counts["best"]
     at = [np.cumsum(unpack(p, np.int32)) for p in docs["pairs"]]
-    times = [unpack(t, np.int64) for t in docs["times"]]
+    times = [unpack(t, np.int32).astype(np.int64) for t in docs["times"]]
     out = docs.drop(columns=["block", "pairs", "times"])
     return out.assign(n_best=[int(t @ best[i]) for i, t in zip(at, times)], count_sum=[int(t @ n[i]) for i, t in zip(at, times)])
 

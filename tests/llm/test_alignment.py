@@ -69,12 +69,9 @@ TEXTS = ["The cat sat on the mat.", "the unbelievable cat", None, "", " ", "  tw
 @pytest.mark.parametrize("small", [False, True])
 def test_same_as_plain_loops(spark, monkeypatch, small):
     if small:
-        from fleetlens.llm import bytelevel
-
         monkeypatch.setattr(alignment, "BLOCK", 300)
-        monkeypatch.setattr(alignment, "PART_TOKENS", 9)
+        monkeypatch.setattr(alignment, "RUN", 9)
         monkeypatch.setattr(alignment, "AT_ONCE", 5)
-        monkeypatch.setattr(bytelevel, "PART", 40)
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(3, "a shared id"), (None, "no id"), (99, "many words in one long text, " * 40)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, block int").coalesce(2)
     if small:  # in this process, where the sizes above hold
