@@ -20,7 +20,12 @@ from fleetlens.llm.symbols import slices
 
 #: Bytes per window, hidden units per direction, passages to learn from for each language, training steps and their batch.
 WINDOW, HIDDEN, PASSAGES, STEPS, BATCH = 48, 12, 1000, 350, 192
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; number signs such as ½ are none."""
+    return text is not None and any(m.group().isalpha() for m in _WORDLIKE.finditer(text))
 
 
 def _forward(x: np.ndarray, table: np.ndarray, inner: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
@@ -144,7 +149,7 @@ def identified(docs: DataFrame, network: Network | None, doc_id: str = "doc_id",
             for first, run in slices(frame["text"]):
                 found = network.documents(run) if network else np.zeros((len(run), 1))
                 for i, chances in enumerate(found, first):
-                    known = network and frame["text"].iat[i] is not None and _LETTER.search(frame["text"].iat[i])
+                    known = network and has_letter(frame["text"].iat[i])
                     names.append(network.languages[int(chances.argmax())] if known else "und")
                     scores.append(min(1.0, float(chances.max())) if known else 0.0)
             yield pd.DataFrame({"doc_id": frame["id"], "lang_pred": names, "score": scores})

@@ -68,10 +68,11 @@ def _matches(text: Column, kind: Kind) -> Column:
     def place(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        own = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
+        return F.struct(end.alias("at"), F.when(pair["valid"], F.concat(so_far["spans"], own)).otherwise(so_far["spans"]).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, b: F.struct(v.alias("value"), b.alias("before")))
-    placed = F.filter(F.aggregate(pairs, begin, place, lambda x: x["spans"]), lambda s: kind.valid(s["value"]))
+    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, b: F.struct(v.alias("value"), b.alias("before"), kind.valid(v).alias("valid")))
+    placed = F.aggregate(pairs, begin, place, lambda x: x["spans"])
     possible = text.contains(kind.hint) if kind.hint else text.rlike("[0-9][^A-Za-z]?[0-9]")
     return F.when(possible & text.rlike(kind.pattern), placed).otherwise(F.array().cast(_SPANS))
 
@@ -82,7 +83,7 @@ def _scored(text: Column, spans: Column, kind: Kind) -> Column:
     def score(s: Column) -> Column:
         first = F.greatest(s["start"] - NEARBY, F.lit(0))
         before = F.lower(F.substring(text, first + 1, s["start"] - first))
-        return F.round(F.lit(kind.score) + F.when(before.rlike(kind.context), F.lit(CONTEXT)).otherwise(F.lit(0.0)), 2)
+        return F.round(F.lit(kind.score) + F.when(before.rlike(rf"\b(?:{kind.context})"), F.lit(CONTEXT)).otherwise(F.lit(0.0)), 2)
 
     out = F.transform(spans, lambda s: F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score(s).alias("score")))
     return out if kind.certain else F.filter(out, lambda s: s["score"] >= ENOUGH)

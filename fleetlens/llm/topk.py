@@ -76,7 +76,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
     x = F.col(f"`{vector}`")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     scaled = F.transform(x, lambda v: v.cast("double") * scale)
-    whole = F.transform(scaled, lambda v: v - F.pmod(v, F.lit(1.0)))  # floor, for values beyond 64 bits too
+    whole = F.transform(scaled, lambda v: F.when(F.abs(v) < 2**53, F.floor(v).cast("double")).otherwise(v))  # larger ones are whole
     rows = vectors.where(F.col(f"`{vec_id}`").isNotNull() & x.isNotNull() & usable).select(
         F.col(f"`{vec_id}`").cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks"))
     size = rows.agg(F.count("*"), F.count_if("asks")).first()
