@@ -2,7 +2,8 @@
 
 Point attributes are stored as a JSON object in text. A label is one key of
 that object, read case-sensitively as text: a JSON number gives its digits,
-a missing key, a JSON null or unparsable text gives NULL. All wanted keys
+a missing key, a JSON null or unparsable text gives NULL; text that goes on
+after the object is unparsable, too. All wanted keys
 are read with one ``from_json`` call per row, so the text is parsed once no
 matter how many labels a query needs.
 """
@@ -18,10 +19,21 @@ from pyspark.sql import types as T
 from fleetlens.schema import FLEET_LABELS
 
 
+def one_json_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else; keys may repeat.
+
+    In brackets it has to be the only element, and with another one behind it the first of two.
+    """
+    size = lambda after: F.json_array_length(F.concat(F.lit("["), text, F.lit(f"{after}]")))
+    return F.coalesce((size("") == 1) & (size(",0") == 2), F.lit(False))
+
+
 def label_struct(attributes: Column, keys: Iterable[str]) -> Column:
     """A struct with one string field per key, parsed from JSON text in one pass."""
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k in dict.fromkeys(keys)])
-    return F.from_json(attributes, schema)
+    # Nothing can follow an object whose only closing brace ends the text, which spares most rows the check.
+    whole = (F.instr(attributes, "}") == F.length(attributes)) | one_json_value(attributes)
+    return F.when(whole, F.from_json(attributes, schema, {"allowSingleQuotes": "false"}))
 
 
 def with_labels(

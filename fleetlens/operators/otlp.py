@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schema as S
+from fleetlens.functions.labels import one_json_value
 from fleetlens.functions.timewin import nanos_to_timestamp
 
 MALFORMED_PAYLOAD = "malformed_payload"
@@ -169,10 +170,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     Values are read as text and then cast, so that one odd number costs its own field only.
     """
-    parsed = F.from_json("payload", _as_text(EXPORT_REQUEST), {"columnNameOfCorruptRecord": "_corrupt_record"})
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))  # NULL if anything follows the object
-    more = F.try_variant_get(whole, "$[1]", "string").isNotNull()
-    out = requests.select("request_id", "received_at", parsed.try_cast(EXPORT_REQUEST).alias("_req"), (whole.isNull() | more).alias("_junk"))
+    options = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+    parsed = F.from_json("payload", _as_text(EXPORT_REQUEST), options)
+    out = requests.select("request_id", "received_at", parsed.try_cast(EXPORT_REQUEST).alias("_req"), (~one_json_value(F.col("payload"))).alias("_junk"))
     return out.withColumn(
         "_malformed", F.col("_req").isNull() | F.col("_req._corrupt_record").isNotNull() | F.col("_junk")
     ).drop("_junk")

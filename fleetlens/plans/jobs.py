@@ -25,7 +25,8 @@ from fleetlens.plans import ingest as I
 from fleetlens.schema import METRICS_SCHEMA
 from fleetlens.settings import report_as_of, run_dir, service_identity
 from fleetlens.sources import metrics_table as MT
-from fleetlens.sources.tables import read_or_empty, read_table, spread, table_path
+from fleetlens.sources.tables import has_date_folders, read_or_empty, read_table, spread, table_path
+from fleetlens.sources.versions import Change, Tables
 from fleetlens.streaming import ingest as SI
 from fleetlens.streaming import live as L
 
@@ -199,10 +200,15 @@ def write_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scan of the date-partitioned table: GPU utilization and temperature, last 6 hours, one service."""
-    location = f"{run_dir(spark, 'read_metrics')}/metrics"
-    MT.create_metrics_table(spark, location)
-    MT.write_metrics(_metrics(spark, base_dir), location)
+    """Scan of the date-partitioned table: GPU utilization and temperature, last 6 hours, one service.
+
+    A landed table without date folders is first copied into some; one that has them is scanned in place.
+    """
+    location = table_path(base_dir, "otel_metrics")
+    if not has_date_folders(spark, location):
+        location = f"{run_dir(spark, 'read_metrics')}/metrics"
+        MT.create_metrics_table(spark, location)
+        MT.write_metrics(_metrics(spark, base_dir), location)
     service, _ = service_identity(spark)
     rows = MT.read_metrics(
         spark, location, names=[S.GPU_UTIL, S.GPU_TEMP], as_of=report_as_of(spark),
@@ -259,23 +265,25 @@ def idempotent_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed table, the scrape ingest and the OTLP ingest combined into one metrics table.
 
-    The union is kept in the checkpoint folder, so that each input is parsed once for the table and
-    for the result.
+    Each feed is parsed and written once, into folders of its own, and all show at once. The result is
+    read back from the table; a row's folder tells its feed.
     """
     service, namespace = service_identity(spark)
-    location = f"{run_dir(spark, 'merge_feeds')}/metrics"
+    tables = Tables(spark, run_dir(spark, "merge_feeds"))
 
     def valid(points: DataFrame) -> DataFrame:
         return points.filter(F.col("reject_reason").isNull()).select(*S.METRICS_COLUMNS)
 
-    merged = F_.merge_feeds({
+    feeds = {
         "landed": _metrics(spark, base_dir),
         "scrape": valid(I.scrape_points(_scrapes(spark, base_dir), _targets(spark, base_dir),
                                         service=service, namespace=namespace)),
         "otlp": valid(I.otlp_points(_requests(spark, base_dir), service=service, namespace=namespace)),
-    }).checkpoint()
-    MT.create_metrics_table(spark, location)
-    MT.write_metrics(merged, location)
+    }
+    order = ("date", "time", "service_name")
+    folders = {name: tables.write("metrics", rows.sortWithinPartitions(*order)) for name, rows in feeds.items()}
+    tables.change(lambda _: Change(add={"metrics": [f for fs in folders.values() for f in fs]}))
+    merged = F_.merge_feeds({name: tables.read_folders("metrics", METRICS_SCHEMA, fs) for name, fs in folders.items()})
     return merged.select(
         "feed", "time", "date", "service_name", "name", "metric_type",
         F.coalesce(F.col("gauge.value"), F.col("sum.value")).alias("value"),

@@ -27,6 +27,12 @@ def read_or_empty(spark: SparkSession, schema: StructType, location: str) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def has_date_folders(spark: SparkSession, location: str) -> bool:
+    """Whether a table already lies in one folder per date."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/date=*")
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place))
+
+
 def read_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "otel_metrics")
 

@@ -84,8 +84,8 @@ class StreamTargets:
     counts_location: str | None = None
 
 
-def stored_before(spark: SparkSession, location: str, batch_id: int) -> DataFrame | None:
-    """``(date, record_id)`` of points written by earlier micro-batches; None before the first write.
+def stored_before(spark: SparkSession, location: str, batch_id: int, dates: list[str | None]) -> DataFrame | None:
+    """``(date, record_id)`` of points of some dates written by earlier micro-batches; None before the first write.
 
     The batch's own earlier attempt is left out, so a re-run batch does not
     mistake its own points for replays.
@@ -94,13 +94,19 @@ def stored_before(spark: SparkSession, location: str, batch_id: int) -> DataFram
         stored = spark.read.parquet(location)
     except AnalysisException:
         return None
-    return stored.filter(F.col(BATCH_COLUMN) < batch_id).select("date", "record_id")
+    of_dates = F.col("date").isin([d for d in dates if d is not None])
+    of_dates = of_dates | F.col("date").isNull() if None in dates else of_dates
+    return stored.filter(of_dates & (F.col(BATCH_COLUMN) < batch_id)).select("date", "record_id")
 
 
 def new_points(valid: DataFrame, location: str, batch_id: int) -> DataFrame:
-    """The batch's points whose ``record_id`` no earlier micro-batch stored, each once."""
+    """The batch's points whose ``record_id`` no earlier micro-batch stored, each once.
+
+    Only the date folders that the batch has points for are read.
+    """
     fresh = valid.dropDuplicates(["record_id"])
-    stored = stored_before(valid.sparkSession, location, batch_id)
+    dates = [r.date for r in valid.select(F.col("date").cast("string")).distinct().collect()]  # one short text a day
+    stored = stored_before(valid.sparkSession, location, batch_id, dates)
     if stored is None:
         return fresh
     cond = (fresh["record_id"] == stored["record_id"]) & fresh["date"].eqNullSafe(stored["date"])

@@ -142,10 +142,12 @@ def test_recent_points_only_today(spark):
 def test_labels_ignore_misspelt_keys_and_bad_json(spark):
     pts = [
         {"name": S.GPU_UTIL, "time": minutes_before(1), "value": 1.0, "attrs": '{"UUID":"x","gpu":3}'},
-        {"name": S.GPU_UTIL, "time": minutes_before(1), "value": 1.0, "attrs": "{not json"},
+        *[{"name": S.GPU_UTIL, "time": minutes_before(1), "value": 1.0, "attrs": a} for a in (
+            "{not json", '{"uuid":"x"} junk', "{'uuid':'x'}", '{"uuid":"x"},{"uuid":"y"}', '{"uuid":"x"}]', '{"uuid":"x"}}', None)],
+        {"name": S.GPU_UTIL, "time": minutes_before(1), "value": 1.0, "attrs": ' {"uuid":"}x","more":{"uuid":"y"},"gpu":4} '},
     ]
     out = sorted(A.fleet_labels(gauge_rows(spark, pts)).collect(), key=lambda r: r.record_id)
-    assert [(r.gpu_uuid, r.gpu_idx) for r in out] == [(None, "3"), (None, None)]
+    assert [(r.gpu_uuid, r.gpu_idx) for r in out] == [(None, "3"), *[(None, None)] * 7, ("}x", "4")]
 
 
 def test_stale_gpus(spark):

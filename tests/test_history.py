@@ -12,9 +12,9 @@ from collections import defaultdict
 import pytest
 
 from fleetlens import schema as S
-from fleetlens.plans import history, rollup
+from fleetlens.plans import history, jobs, rollup
 from fleetlens.sources.versions import Tables
-from tests.helpers import AS_OF, UTC, gauge_rows
+from tests.helpers import AS_OF, UTC, gauge_rows, gpu
 
 MINUTE = dt.timedelta(minutes=1)
 NAMES = [S.GPU_UTIL, S.GPU_TEMP, S.POWER_USAGE, S.XID_ERRORS, S.SM_CLOCK]
@@ -223,3 +223,59 @@ def test_histograms(spark):
         if sum(counts):
             want.append((hour, "latency", list(bounds), sum(counts), *[quantile(counts, bounds, q) for q in (0.5, 0.95, 0.99)]))
     same(history.histogram_quantiles(spark.createDataFrame(rows, S.METRICS_SCHEMA)), want)
+
+
+# -- Newest readings and throttling, in batch and kept current -----------------------------------
+
+
+def landed(spark, tmp_path, points):
+    gauge_rows(spark, points).write.parquet(f"{tmp_path}/otel_metrics.parquet")
+    return str(tmp_path)
+
+
+def label(point, *keys):
+    return tuple(point["labels"].get(k) for k in keys)
+
+
+def rank(point):
+    """By time, then value: NaN above every number, NULL below."""
+    value = point["value"]
+    return point["time"], (0, 0.0) if value is None else (2, 0.0) if math.isnan(value) else (1, value)
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_hottest(spark, tmp_path, live):
+    points = [p for p in made_up_points(5) if p["value"] is not None]
+    newest = {}
+    for p in points:
+        if p["name"] == S.GPU_TEMP and p["time"] and (live or AS_OF - 5 * MINUTE <= p["time"] <= AS_OF):
+            gpu = p["labels"].get("uuid")
+            newest[gpu] = max(newest.get(gpu, p), p, key=rank)
+    want = sorted(((rank(p)[1], g or "", p["time"].replace(tzinfo=None)) for g, p in newest.items()), key=lambda r: (-r[0][0], -r[0][1], r[1]))[:10]
+    job = jobs.live_hottest_gpus if live else jobs.hottest_gpus
+    got = [(rank({"time": None, "value": r.temp_c})[1], r.gpu_uuid or "", r.time) for r in job(spark, landed(spark, tmp_path, points)).collect()]
+    assert got == want and len(got) > 2
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_throttling(spark, tmp_path, live):
+    points = [p | {"value": p["value"] and p["value"] + 1965} if p["name"] == S.SM_CLOCK else p for p in made_up_points(6, 3000)]
+    groups = defaultdict(lambda: ([], []))
+    for p in points:
+        if p["name"] in (S.GPU_TEMP, S.SM_CLOCK) and p["time"] and p["value"] is not None and (live or AS_OF - 60 * MINUTE <= p["time"] <= AS_OF):
+            key = *label(p, "cloud_provider", "Hostname", "uuid"), p["time"].replace(second=0, microsecond=0)
+            groups[key][p["name"] == S.SM_CLOCK].append(math.inf if math.isnan(p["value"]) else p["value"])
+    want = [(*k, max(t), max(c)) for k, (t, c) in groups.items() if t and c and max(t) > 85 and max(c) < 1980]
+    job = jobs.live_thermal_throttling if live else jobs.thermal_throttling
+    got = [tuple(math.inf if isinstance(v, float) and math.isnan(v) else v for v in r) for r in job(spark, landed(spark, tmp_path, points)).collect()]
+    assert sorted(map(repr, got)) == sorted(repr((*w[:3], w[3].replace(tzinfo=None), *w[4:])) for w in want) and got
+
+
+def test_status_of_each_gpu(spark, tmp_path):
+    at = lambda minutes: AS_OF - minutes * MINUTE
+    rows = [(S.GPU_TEMP, 4, 90.0), (S.GPU_TEMP, 6, 99.0), (S.FB_USED, 1, 3.0), (S.FB_FREE, 2, 1.0), (S.SM_CLOCK, 4, 1500.0), (S.GPU_UTIL, 30, 50.0),
+            (S.GPU_UTIL, 20, 70.0), (S.GPU_UTIL, 70, 0.0), (S.XID_ERRORS, 600, 13.0), (S.XID_ERRORS, 5, 0.0)]
+    points = [{"name": n, "time": at(m), "value": v, "labels": gpu("a")} for n, m, v in rows]
+    points += [{"name": S.GPU_TEMP, "time": at(30), "value": 99.0, "labels": gpu("b", cloud=None)}, {"name": S.GPU_TEMP, "time": at(1500), "value": 99.0, "labels": gpu("c")}]
+    got = {r.gpu_uuid: tuple(r)[1:] for r in jobs.fleet_status_snapshot(spark, landed(spark, tmp_path, points)).collect()}
+    assert got == {"a": ("h1", "aws", "us-east-1", 90.0, 75.0, 69.0, 13.0, True), "b": ("h1", None, "us-east-1", None, None, None, None, False)}

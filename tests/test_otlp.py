@@ -219,8 +219,11 @@ def test_odd_numbers_keep_their_points_and_trailing_junk_is_rejected(spark):
     # Made up for the test: a double sent as a string, flags beyond 32 bits, and broken text.
     point = '{"timeUnixNano":"1","asDouble":"1.5"},{"timeUnixNano":"2","asDouble":2,"flags":4294967295}'
     good = '{"resourceMetrics":[{"scopeMetrics":[{"metrics":[{"name":"m","gauge":{"dataPoints":[' + point + "]}}]}]}]}"
-    rows = spark.createDataFrame(list(enumerate([good, good + " junk", good + ",{}", "{"])), "request_id long, payload string")
+    twice = good[:-1] + ',"schemaUrl":"a","schemaUrl":"b"} '
+    texts = [good, good + " junk", good + ",{}", "{", twice, good + "]", good.replace('"', "'"), ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "request_id long, payload string")
     got = {r.request_id: r for r in parse_requests(rows.selectExpr("*", "current_timestamp() as received_at")).collect()}
-    assert [got[i]._malformed for i in range(4)] == [False, True, True, True]
+    assert [got[i]._malformed for i in range(len(texts))] == [False, True, True, True, False, True, True, True]
+    assert got[4]._req.resourceMetrics == got[0]._req.resourceMetrics
     points = got[0]._req.resourceMetrics[0].scopeMetrics[0].metrics[0].gauge.dataPoints
     assert [p.asDouble for p in points] == [1.5, 2.0]
