@@ -30,14 +30,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bytelevel import ByteLevel
 from fleetlens.llm.symbols import pack, unpack
+from fleetlens.llm.words import Index, split
 from fleetlens.settings import run_dir
 
 #: Characters of a block of documents, and of the words that are tokenized and aligned at a time, about.
 BLOCK, RUN = 1 << 24, 1 << 16
 #: Links that are formed at a time.
 AT_ONCE = 1 << 21
-#: Blanks at which texts are cut into words.
-_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _loaded: dict[int, tuple[ByteLevel, "Pieces"]] = {}
 
 
@@ -123,20 +122,6 @@ class Pieces:
         return np.array(self.model.encode(text[1:]), np.uint32)
 
 
-class _Index(dict):
-    """Numbers for words in the order in which they come."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def split(text: str) -> list[str]:
-    """The words of a text; all white space but the blank before a word belongs to them."""
-    words = text.split()
-    return words if " ".join(words) == text else _BLANK.split(text)
-
-
 def tokenized(words: list[str], side: ByteLevel | Pieces) -> tuple[np.ndarray, np.ndarray] | None:
     """The ids of words, each with a blank before it, and how many each has; None if they don't give back the words."""
     text = " " + " ".join(words)
@@ -202,7 +187,7 @@ class Words:
 
 def _block(ids: np.ndarray, texts: list[str | None], first: ByteLevel, second: Pieces) -> pd.DataFrame:
     """A row for each document, with its pairs' places in the block's list, and one more row for this list."""
-    index, at = _Index(), []
+    index, at = Index(), []
     for text in texts:
         words = [] if not text else split(text) if second.by_word else [text]
         at.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))

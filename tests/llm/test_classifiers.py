@@ -42,7 +42,7 @@ def test_language_gradients_match_differences():
 
 
 def test_odd_texts_have_no_language(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (None, "12 !", None), (4, "word " * 50, "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (None, "12 !", None), (4, "word " * 50, "en"), (5, "½ ² ① _ ٣", "en")], "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.identified(docs, None).collect()} == {"und"}
     network = language.Network(["en", "fr"])
-    assert {r.doc_id: r.lang_pred == "und" for r in language.identified(docs, network).collect()} == {1: True, 2: True, None: True, 4: False}
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identified(docs, network).collect()} == {1: True, 2: True, None: True, 4: False, 5: True}

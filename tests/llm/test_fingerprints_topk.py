@@ -62,6 +62,7 @@ def test_nearest_matches_all_products(spark, monkeypatch):
     rng = np.random.default_rng(2)
     table = [(int(i), [float(x) for x in rng.normal(size=40) * rng.choice([0.01, 1])]) for i in range(230)]
     table += [(300 + i, table[i][1]) for i in range(12)]
+    table += [(350 + i, [-1e-19 if j % 2 else x for j, x in enumerate(table[i][1])]) for i in range(12)]
     odd = [(400, None), (401, [None] * 40), (402, [math.nan] * 40), (403, [math.inf] * 40), (None, [1.0] * 40), (410, [2.0]), (420, [1e30] * 2), (421, [-1e30] * 2)]
     frame = spark.createDataFrame(table + odd, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
     got = {}
