@@ -78,8 +78,10 @@ def test_live_view_restart_keeps_results_exact(spark, sf001):
     for name in names:
         run(name)
     _land(second, landing, 2)
-    assert _rows(run("live_memory_pressure")) == _rows(jobs.live_memory_pressure(spark, sf001))
-    for name in set(names) - {"live_memory_pressure"}:
+    stated = set(sqltext.available(L.__file__))
+    for name in set(names) - stated:
+        assert _rows(run(name)) == _rows(getattr(jobs, name)(spark, sf001))
+    for name in set(names) & stated:
         sql = sqltext.statement(L.__file__, name, report_as_of(spark))
         assert_same_rows(run(name), sf001, sql)
 
