@@ -22,6 +22,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from fleetlens.llm.words import Index, split
 from fleetlens.settings import run_dir
 
 #: Characters of a block of documents, and of the words that are tokenized and aligned at a time, about.
-BLOCK, RUN = 1 << 24, 1 << 16
+BLOCK, RUN = 1 << 22, 1 << 16
 #: Links that are formed at a time.
 AT_ONCE = 1 << 21
 _loaded: dict[int, tuple[ByteLevel, "Pieces"]] = {}
@@ -133,6 +134,12 @@ def tokenized(words: list[str], side: ByteLevel | Pieces) -> tuple[np.ndarray, n
     return ids.astype(np.int64), np.diff(np.searchsorted(np.cumsum(list(map(len, pieces))), ends, "right"), prepend=0)
 
 
+@cache
+def _written(side: ByteLevel | Pieces, signs: str) -> list[str]:
+    """Each id in digits behind the first sign, then each behind the second."""
+    return [f"{sign}{i}" for sign in signs for i in range(len(side.pieces))]
+
+
 class Words:
     """Distinct words with what their alignment gives: figures, the text of their groups, and pairs of ids."""
 
@@ -143,7 +150,7 @@ class Words:
         self.texts = [""] * len(words)
         self.found: list[tuple[np.ndarray, ...]] = []
         self.lengths = [np.array([len(p) for p in side.pieces], np.int64) for side in (first, second)]
-        self.signs = [[f"{sign}{i}" for sign in signs for i in range(len(side.pieces))] for side, signs in ((first, ",;"), (second, ",|"))]
+        self.signs = _written(first, ",;"), _written(second, ",|")
         start, size = 0, np.cumsum([len(w) + 1 for w in words])
         while start < len(words):
             end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + RUN, "right")))
