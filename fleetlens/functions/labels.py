@@ -28,6 +28,12 @@ def one_json_value(text: Column) -> Column:
     return F.coalesce((size("") == 1) & (size(",0") == 2), F.lit(False))
 
 
+def json_object(text: Column) -> Column:
+    """JSON object text as a map of its values (repeated keys included); NULL for any other text."""
+    whole = text.rlike(r"^\s*\{") & one_json_value(text)
+    return F.when(whole, F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+
+
 def label_struct(attributes: Column, keys: Iterable[str]) -> Column:
     """A struct with one string field per key, parsed from JSON text in one pass."""
     schema = T.StructType([T.StructField(k, T.StringType(), True) for k in dict.fromkeys(keys)])
