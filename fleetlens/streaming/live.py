@@ -5,21 +5,23 @@ as a file stream. No watermark is set - a late point still updates its
 window - so state is kept per group for the life of the query.
 
 Each trigger runs in ``update`` mode: only groups touched by the micro-batch
-are emitted, and ``foreachBatch`` writes them under the micro-batch id (a
-re-run batch overwrites its own output). The current result is the newest
-version of every group across batches, after which the view's final step
-runs (a threshold filter, a top-k, a pivot). Writing only changed groups
-keeps every trigger's output proportional to the batch, not to the state.
-
-Operations Spark refuses on streams (``row_number``, ``count(DISTINCT)``)
-are expressed as aggregates it supports: ``max(struct(time, value, ...))``
-for the newest row of a group and ``size(collect_set(...))`` for a distinct
-count.
+are emitted and appended to a table in versions, which also notes the batch,
+so that a re-run batch adds nothing. The current result is the newest
+version of every group, after which the view's final step runs (a threshold
+filter, a top-k, a pivot, or the aggregation to the result's own groups).
+Every ``FOLD_AFTER`` batches the appended versions are folded into one row
+for each group; readers see the table before or after that, never between.
+
+Groups are kept so fine that the state of each has a fixed size: a distinct
+count keeps one group for each thing it counts, an exact percentile one for
+each value with its frequency. The newest row of a group is
+``max(struct(time, value, ...))``, since streams have no ``row_number``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,12 @@ from fleetlens import schema as S
 from fleetlens.functions.labels import with_labels
 from fleetlens.functions.timewin import hour_of, minute_of, utc_date_of
 from fleetlens.plans import analyses as A
-from fleetlens.sources.tables import read_or_empty
-from fleetlens.streaming.ingest import BATCH_COLUMN, read_landing, write_batch
+from fleetlens.sources.versions import Change, Tables, Version
+from fleetlens.streaming.ingest import BATCH_COLUMN, read_landing
+
+GROUPS = "groups"
+#: Micro-batches whose changed groups lie side by side before they are folded together.
+FOLD_AFTER = 50
 
 
 @dataclass(frozen=True)
@@ -54,9 +60,11 @@ def _points(metrics: DataFrame, names: Sequence[str] | None, labels: Sequence[st
 
 def _ingest_rate(metrics: DataFrame) -> DataFrame:
     rows = metrics.filter(F.col("time").isNotNull())
-    return rows.groupBy(minute_of(F.col("time")).alias("minute")).agg(
-        F.count(F.lit(1)).alias("rows_ingested"), F.size(F.collect_set("name")).cast("long").alias("distinct_metrics")
-    )
+    return rows.groupBy(minute_of(F.col("time")).alias("minute"), "name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _ingest_rate_finish(state: DataFrame) -> DataFrame:
+    return state.groupBy("minute").agg(F.sum("rows").alias("rows_ingested"), F.count("name").alias("distinct_metrics"))
 
 
 def _power_draw(metrics: DataFrame) -> DataFrame:
@@ -79,16 +87,23 @@ def _throttle_finish(state: DataFrame) -> DataFrame:
 
 def _xid(metrics: DataFrame) -> DataFrame:
     rows = _points(metrics, [S.XID_ERRORS], ["cloud", "region", "gpu_uuid"]).filter(F.col("value") > 0)
-    return rows.groupBy("cloud", "region", utc_date_of(F.col("time")).alias("day")).agg(
-        F.max("value").alias("max_xid_seen"), F.size(F.collect_set("gpu_uuid")).cast("long").alias("gpus_affected")
-    )
+    return rows.groupBy("cloud", "region", utc_date_of(F.col("time")).alias("day"), "gpu_uuid").agg(F.max("value").alias("max_xid"))
+
+
+def _xid_finish(state: DataFrame) -> DataFrame:
+    return state.groupBy("cloud", "region", "day").agg(
+        F.max("max_xid").alias("max_xid_seen"), F.count("gpu_uuid").alias("gpus_affected"))
 
 
 def _utilization(metrics: DataFrame) -> DataFrame:
     rows = _points(metrics, [S.GPU_UTIL], ["cloud", "region"])
-    agg = rows.groupBy("cloud", "region", hour_of(F.col("time")).alias("hour")).agg(
-        F.percentile("value", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_p"),
-        F.count(F.lit(1)).alias("samples"),
+    return rows.groupBy("cloud", "region", hour_of(F.col("time")).alias("hour"), "value").agg(F.count(F.lit(1)).alias("times"))
+
+
+def _utilization_finish(state: DataFrame) -> DataFrame:
+    agg = state.groupBy("cloud", "region", "hour").agg(
+        F.percentile("value", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), F.col("times")).alias("_p"),
+        F.sum("times").alias("samples"),
     )
     return agg.select(
         "cloud", "region", "hour",
@@ -133,13 +148,13 @@ def _as_is(state: DataFrame) -> DataFrame:
 
 
 VIEWS = {
-    "live_ingest_rate": LiveView("live_ingest_rate", ("minute",), _ingest_rate, _as_is),
+    "live_ingest_rate": LiveView("live_ingest_rate", ("minute", "name"), _ingest_rate, _ingest_rate_finish),
     "live_power_draw": LiveView("live_power_draw", ("cloud", "minute"), _power_draw, _as_is),
     "live_thermal_throttling": LiveView(
         "live_thermal_throttling", ("minute", "host", "cloud", "gpu_uuid"), _throttle, _throttle_finish),
-    "live_xid_errors": LiveView("live_xid_errors", ("cloud", "region", "day"), _xid, _as_is),
+    "live_xid_errors": LiveView("live_xid_errors", ("cloud", "region", "day", "gpu_uuid"), _xid, _xid_finish),
     "live_utilization_percentiles": LiveView(
-        "live_utilization_percentiles", ("cloud", "region", "hour"), _utilization, _as_is),
+        "live_utilization_percentiles", ("cloud", "region", "hour", "value"), _utilization, _utilization_finish),
     "live_hottest_gpus": LiveView("live_hottest_gpus", ("gpu_uuid",), _hottest, _hottest_finish),
     "live_memory_pressure": LiveView("live_memory_pressure", ("gpu_uuid", "name"), _memory, _memory_finish),
 }
@@ -154,38 +169,59 @@ def start_live_view(
     trigger: str | None = "5 seconds",
     available_now: bool = False,
 ):
-    """Start the view's stream; each trigger writes the groups it changed under its batch id."""
+    """Start the view's stream; each trigger adds the groups it changed to the tables at ``results``.
+
+    A stream that starts from an empty checkpoint reads all points again, so its groups replace those
+    of the stream before.
+    """
+    identity: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, results, batch_id)
+        tables, stream = Tables(batch.sparkSession, results), identity.result()
+        tables.change(lambda before: _changed_groups(tables, view, before, batch, stream, batch_id))
 
     writer = (
         view.aggregate(metrics_stream).writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint).queryName(view.name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    query = writer.start()
+    identity.set_result(str(query.id))  # kept in the checkpoint
+    return query
+
+
+def _changed_groups(tables: Tables, view: LiveView, before: Version, batch: DataFrame, stream: str, batch_id: int) -> Change | None:
+    if before.done.get(stream, -1) >= batch_id:
+        return None
+    old = tables.folders(GROUPS, version=before)
+    new = tables.write(GROUPS, batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), dated=False)
+    done = {stream: batch_id}
+    if stream not in before.done:
+        return Change(add={GROUPS: new}, drop={GROUPS: old}, done=done)
+    if len(old) < FOLD_AFTER:
+        return Change(add={GROUPS: new}, done=done)
+    versions = tables.read_folders(GROUPS, result_schema(tables.spark, view), [*old, *new])
+    return Change(add={GROUPS: tables.write(GROUPS, newest_versions(versions, view), dated=False)}, drop={GROUPS: old}, done=done)
 
 
 def result_schema(spark: SparkSession, view: LiveView) -> T.StructType:
-    """Schema of the per-batch result rows a view writes."""
+    """Schema of the groups a view writes."""
     empty = spark.createDataFrame([], S.METRICS_SCHEMA)
     fields = view.aggregate(empty).schema.fields
     return T.StructType([*fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
 
 
-def current_state(spark: SparkSession, results: str, view: LiveView) -> DataFrame:
-    """The newest version of every group across the written micro-batches (NULL keys included)."""
-    keys = view.keys
-    versions = read_or_empty(spark, result_schema(spark, view), results)
-    values = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return newest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
+def newest_versions(versions: DataFrame, view: LiveView) -> DataFrame:
+    """The newest version of every group (NULL keys included)."""
+    values = [c for c in versions.columns if c not in view.keys]
+    newest = versions.groupBy(*view.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return newest.select(*[F.col("_v").getField(c).alias(c) if c in values else F.col(c) for c in versions.columns])
 
 
 def read_live_view(spark: SparkSession, view: LiveView, results: str) -> DataFrame:
     """The view's current result."""
-    return view.finish(current_state(spark, results, view))
+    versions = Tables(spark, results).read(GROUPS, result_schema(spark, view))
+    return view.finish(newest_versions(versions, view).drop(BATCH_COLUMN))
 
 
 def metrics_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

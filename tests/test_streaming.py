@@ -7,14 +7,17 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from fleetlens import schema as S
 from fleetlens import sqltext
 from fleetlens.plans import ingest as I
 from fleetlens.plans import jobs
 from fleetlens.settings import report_as_of
 from fleetlens.sources.tables import read_table
+from fleetlens.sources.versions import Tables
 from fleetlens.streaming import ingest as SI
 from fleetlens.streaming import live as L
 from tests.compare import assert_same_rows
+from tests.helpers import gauge_rows, gpu, minutes_before
 
 
 def _rows(df):
@@ -86,6 +89,24 @@ def test_live_view_restart_keeps_results_exact(spark, sf001):
         assert_same_rows(run(name), sf001, sql)
 
 
+def test_live_view_folds_old_versions_and_starts_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "FOLD_AFTER", 3)
+    landing, results, view = str(tmp_path / "landing"), str(tmp_path / "results"), L.VIEWS["live_xid_errors"]
+    tables = Tables(spark, results)
+
+    def run(checkpoint):
+        stream = L.read_landing(spark, landing, "otel_metrics", max_files=1, pattern="*.parquet")
+        SI.run_until_caught_up(L.start_live_view(view, stream, results, str(tmp_path / checkpoint), available_now=True))
+        return [(r.max_xid_seen, r.gpus_affected) for r in L.read_live_view(spark, view, results).collect()]
+
+    for i in range(6):
+        points = [{"record_id": f"{i}{g}", "name": S.XID_ERRORS, "time": minutes_before(i), "value": float(i + 1), "labels": gpu(g)} for g in ("a", f"g{i}")]
+        _land(gauge_rows(spark, points), landing, 1)
+        assert run("first") == [(i + 1.0, i + 2)]
+        assert len(tables.folders(L.GROUPS)) <= 4
+    assert run("second") == [(6.0, 7)]
+
+
 def test_stream_dedupe_stores_replays_once(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="run-stream-dedupe-")
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
