@@ -30,6 +30,8 @@ from fleetlens.llm.tables import blocks, order_id, rest
 
 #: (texts) -> symbols of all of them, and the offsets at which each text begins.
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+#: Bytes of text in a block. A task holds one block's windows in memory, up to 20 bytes for each byte of text.
+BLOCK_BYTES = 1 << 24
 _SENT = "part int, block int, kind int, gram binary, hash binary, doc binary, start binary"
 
 
@@ -61,6 +63,12 @@ class Runs:
         return self.first - self.offsets[self.text]
 
 
+def blocks_for(docs: DataFrame, text: str) -> int:
+    """Into how many blocks the texts are dealt: more for more text, so that a block stays small."""
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
+    return max(blocks(docs.sparkSession), -(-size // BLOCK_BYTES))
+
+
 def runs(texts: list[bytes], how: Windows) -> Runs:
     symbols, offsets = how.symbols(texts)
     spans = Spans(symbols)
@@ -158,7 +166,7 @@ def repeated(docs: DataFrame, doc_id: str, text: str, how: Windows, finish: Call
     JSON. A window is earlier in a document with a smaller id or, with ``within``, further left in
     the same one. Rows that share an id count as one document; null ids come last.
     """
-    parts = blocks(docs.sparkSession)
+    parts = blocks_for(docs, text)
     key = order_id(doc_id)
     dealt = docs.select(
         F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("block"), key.alias("doc"), F.col(f"`{text}`").cast("string").alias("text"),
