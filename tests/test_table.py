@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens import schema as S
@@ -15,7 +16,9 @@ from fleetlens.operators import resource as R
 from fleetlens.operators.feeds import dedupe_replays
 from fleetlens.operators.validate import SchemaMismatch, validate_metrics, with_reject_reason
 from fleetlens.sources import metrics_table as MT
+from fleetlens.sources import tables
 from fleetlens.sources.tables import read_table
+from fleetlens.sources.versions import Tables
 from tests.helpers import AS_OF, gauge_rows, gpu, minutes_before
 
 
@@ -220,3 +223,10 @@ def test_analysis_over_pruned_scan_matches_landed_table(spark, sf001):
     scanned = MT.read_metrics(spark, location, names=[S.GPU_UTIL], as_of=AS_OF, lookback=A.HOUR)
     direct = A.utilization_percentiles(landed, as_of=AS_OF).collect()
     assert A.utilization_percentiles(scanned, as_of=AS_OF).collect() == direct and direct
+
+
+def test_more_points_are_deduped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    rows = gauge_rows(spark, [{"name": "x", "time": minutes_before(1), "value": 1.0, "labels": {}, "record_id": f"r{i % 30}"} for i in range(40)])
+    once = dedupe_replays(rows)
+    assert once.rdd.getNumPartitions() == 20 and once.count() == 30
