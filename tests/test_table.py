@@ -225,6 +225,20 @@ def test_analysis_over_pruned_scan_matches_landed_table(spark, sf001):
     assert A.utilization_percentiles(scanned, as_of=AS_OF).collect() == direct and direct
 
 
+def test_merged_feeds_are_parsed_before_they_are_filtered(spark, sf0001, monkeypatch):
+    from fleetlens.plans import jobs
+
+    write, plans = Tables.write, []
+
+    def watched(self, table, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Tables, "write", watched)
+    jobs.merge_feeds(spark, sf0001)
+    assert len(plans) == 3 and not any("Generate" in p for p in plans)
+
+
 def test_more_points_are_deduped_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
     rows = gauge_rows(spark, [{"name": "x", "time": minutes_before(1), "value": 1.0, "labels": {}, "record_id": f"r{i % 30}"} for i in range(40)])
