@@ -49,10 +49,11 @@ def appended(tables: Tables, before: Version, points: DataFrame) -> Change:
 def stored_once(tables: Tables, before: Version, points: DataFrame) -> Change:
     """Points whose ``record_id`` isn't stored yet, each once.
 
-    Equal ids have equal times, so only the stored ids of the batch's own dates are read.
+    Equal ids have equal times, so only the stored ids of the batch's own dates are read. They grow with
+    the table, so they are joined by a shuffle and never gathered on the driver for a broadcast.
     """
     dates = [r.date for r in points.select(F.col("date").cast("string")).distinct().collect()]  # one short text a day
-    known = tables.read(METRICS, S.METRICS_SCHEMA, dates, before).select("record_id")
+    known = tables.read(METRICS, S.METRICS_SCHEMA, dates, before).select("record_id").hint("merge")
     return appended(tables, before, points.join(known, "record_id", "left_anti").dropDuplicates(["record_id"]).select(*S.METRICS_COLUMNS))
 
 

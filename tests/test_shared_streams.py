@@ -15,6 +15,7 @@ from fleetlens.sources.tables import read_table
 from fleetlens.sources.versions import Tables
 from fleetlens.streaming import shared
 from fleetlens.streaming.ingest import read_landing, run_until_caught_up
+from tests.helpers import gauge_rows
 
 
 S_TIME = dt.datetime(2026, 3, 1)
@@ -90,3 +91,13 @@ def test_view_of_odd_values(spark):
     view = shared.fleet_view(spark.createDataFrame(rows + [(None, None, "d", "other", (S_TIME, 1.0))], shared.NEWEST_SCHEMA)).orderBy("cloud").collect()
     assert [tuple(r)[:5] + tuple(r)[6:8] for r in view] == [(None, None, 1, None, None, 0, 0), ("aws", "west", 3, 15.0, None, 1, 1)]
     assert view[0].kilowatts is None and view[1].kilowatts != view[1].kilowatts
+
+
+def test_stored_ids_are_never_broadcast(spark, tmp_path, monkeypatch):
+    tables, plans = Tables(spark, str(tmp_path)), []
+    points = gauge_rows(spark, [{"record_id": f"r{i % 3}", "name": S.GPU_TEMP, "time": S_TIME, "value": 1.0, "labels": {}} for i in range(5)])
+    tables.change(lambda before: shared.stored_once(tables, before, points.where("record_id != 'r2'")))
+    monkeypatch.setattr(shared, "appended", lambda tables, before, rows: plans.append(rows))
+    shared.stored_once(tables, tables.latest(), points)
+    assert "Broadcast" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert [r.record_id for r in plans[0].collect()] == ["r2"]
