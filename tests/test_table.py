@@ -244,3 +244,12 @@ def test_more_points_are_deduped_in_more_tasks(spark, monkeypatch):
     rows = gauge_rows(spark, [{"name": "x", "time": minutes_before(1), "value": 1.0, "labels": {}, "record_id": f"r{i % 30}"} for i in range(40)])
     once = dedupe_replays(rows)
     assert once.rdd.getNumPartitions() == 20 and once.count() == 30
+
+
+def test_merge_moves_whole_points_once(spark):
+    point = lambda i: {"name": "x", "time": minutes_before(i % 7), "value": float(i), "labels": {}, "record_id": f"r{i}"}
+    batch = gauge_rows(spark, [point(i) for i in [*range(20), *range(10)]])
+    new = MT.unseen_laid_out(batch, gauge_rows(spark, [point(i) for i in range(5, 8)]), 30)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert sorted(r.gauge.value for r in new.collect()) == [float(i) for i in range(20) if i not in range(5, 8)]
