@@ -253,3 +253,12 @@ def test_merge_moves_whole_points_once(spark):
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
     assert sorted(r.gauge.value for r in new.collect()) == [float(i) for i in range(20) if i not in range(5, 8)]
+
+
+def test_versioned_tables_are_written_without_sorting_by_folder(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(key)), parquet(self, path)))
+    before = spark.conf.get(key)
+    Tables(spark, str(tmp_path)).write("metrics", gauge_rows(spark, [{"name": "x", "time": minutes_before(i * 900), "value": 1.0, "labels": {}} for i in range(4)]))
+    assert seen == ["32"] and spark.conf.get(key) == before
