@@ -10,7 +10,8 @@ For a unigram model a piece weighs what its score says. For a merge (BPE) model
 two pieces in a row: 0 if merging their characters in the model's order never joins the two sides, and
 infinite otherwise. Exactly one path then has a finite weight, the one the merges lead to.
 
-Texts are normalised and cut into words, and many distinct words walk through the arrays together.
+Texts are normalised and cut into words, and many distinct words walk through the arrays together. Most
+words of a text occur in others, so the ids of words are kept while texts are read.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from fleetlens.llm.words import Index, split
 SPACE = "▁"
 #: Characters of texts whose distinct words are kept together, and of words that are composed at a time, about.
 BLOCK, RUN = 1 << 22, 1 << 18
+#: Characters of words whose ids are kept from one block to the next; with more, all are forgotten.
+KNOWN = 1 << 23
 _compiled: dict[int, "Transducer"] = {}
 
 
@@ -223,25 +227,29 @@ class Transducer:
         return ids, np.bincount(owner, minlength=len(words))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; each distinct word is composed once, in runs of words of about the same length."""
-        index = Index()
+        """The ids of each text; new words are composed in runs of about the same length, and kept for the next texts."""
+        none = np.zeros(0, np.int64)
+        # Taken away meanwhile, so that a call that fails leaves no words without ids.
+        index, size, ids, first, counts = self.__dict__.pop("_known", None) or (Index(), 0, none.astype(np.int32), none, none)
+        known = len(index)
         at = [np.fromiter(map(index.__getitem__, words), np.int64, len(words)) for words in map(self.words, texts)]
-        words = list(index) if self.normaliser else [SPACE + w.replace(" ", SPACE) for w in index]
-        order = np.argsort([len(w) for w in words], kind="stable")
-        words, found = [words[i] for i in order], []
-        start, size = 0, np.cumsum([len(w) for w in words])
-        while start < len(words):
-            end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + RUN, "right")))
-            found.append(self._compose(words[start:end]))
-            start = end
-        if not found:
-            return [np.zeros(0, np.int32)] * len(texts)
-        ids, counts = map(np.concatenate, zip(*found))
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        first, out = np.cumsum(counts) - counts, []
+        words = [w if self.normaliser else SPACE + w.replace(" ", SPACE) for w in islice(index, known, None)]
+        if words:
+            order = np.argsort([len(w) for w in words], kind="stable")
+            words, found = [words[i] for i in order], []
+            start, sizes = 0, np.cumsum([len(w) for w in words])
+            while start < len(words):
+                end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + RUN, "right")))
+                found.append(self._compose(words[start:end]))
+                start = end
+            new, times = map(np.concatenate, zip(*found))
+            first, counts = (np.concatenate((x, np.empty(len(words), np.int64))) for x in (first, counts))
+            first[known + order], counts[known + order] = len(ids) + np.cumsum(times) - times, times
+            ids, size = np.concatenate((ids, new)), size + int(sizes[-1])
+        if size < KNOWN:
+            self._known = index, size, ids, first, counts
+        out = []
         for x in at:
-            x = place[x]
             times = counts[x]
             out.append(ids[np.repeat(first[x] - np.cumsum(times) + times, times) + np.arange(times.sum())])
         return out

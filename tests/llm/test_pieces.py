@@ -5,6 +5,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor
 
+from fleetlens.llm import pieces
 from fleetlens.llm.pieces import Transducer, encoded
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -31,6 +32,17 @@ def test_least_path_of_a_unigram_model():
     assert model.decode(model.encode("aéb")) == "aéb"
 
 
+def test_words_are_composed_once(monkeypatch):
+    model, composed = Transducer.load(FILE), []
+    plain = model._compose
+    monkeypatch.setattr(model, "_compose", lambda words: composed.extend(words) or plain(words))
+    texts = ["the cat", "a cat and the dog", "the cat"]
+    first = [model.encode(t).tolist() for t in texts]
+    assert sorted(composed) == ["▁a", "▁and", "▁cat", "▁dog", "▁the"]
+    monkeypatch.setattr(pieces, "KNOWN", 1)  # nothing is kept
+    assert [model.encode(t).tolist() for t in texts] == first == [SentencePieceProcessor(model_file=FILE).encode(t) for t in texts]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, "a ▁"), (3, "x" * 50000)], "doc_id long, text string").selectExpr("*", "0 as ids")
     got = {r.doc_id: (r.n_ids > 0, r.lossless) for r in encoded(docs, Transducer.load(FILE)).collect()}
