@@ -35,7 +35,7 @@ from fleetlens.llm.words import Index, split
 from fleetlens.settings import run_dir
 
 #: Characters of a block of documents, and of the words that are tokenized and aligned at a time, about.
-BLOCK, RUN = 1 << 21, 1 << 16
+BLOCK, RUN = 1 << 19, 1 << 16
 #: Links that are formed at a time.
 AT_ONCE = 1 << 21
 _loaded: dict[int, tuple[ByteLevel, "Pieces"]] = {}

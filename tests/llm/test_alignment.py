@@ -94,3 +94,12 @@ def test_same_as_plain_loops(spark, monkeypatch, small):
 def test_no_documents(spark):
     found, pairs = alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), *FILES)
     assert found.count() == pairs.count() == 0
+
+
+def test_a_block_holds_half_a_million_characters():
+    import pandas as pd
+
+    of = alignment._blocks(open(FILES[0], encoding="utf-8").read(), open(FILES[1], "rb").read())
+    rows = pd.DataFrame({"id": range(20), "text": ["the cat sat " * 8000] * 20})
+    sizes = [len(f) - 1 for f in of([rows])]  # besides the row for the block's pairs
+    assert len(sizes) == 4 and max(sizes) == 6 and sum(sizes) == 20
