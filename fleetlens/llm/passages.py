@@ -18,6 +18,8 @@ from fleetlens.llm.repeats import Windows, repeated
 from fleetlens.llm.symbols import word_symbols
 from fleetlens.llm.tables import restored
 
+#: Bytes of text that a task holds at a time, with what is left of them.
+BLOCK_BYTES = 1 << 22
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -48,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     comes after all others. Columns of ``docs`` named like the new ones are replaced.
     """
     gram = max(1, min(5, window // 2))
-    found = repeated(docs, doc_id, text, Windows(word_symbols, window, gram, within=False), _finish(spacing), "kept string, n_words long, n_removed long")
+    found = repeated(docs, doc_id, text, Windows(word_symbols, window, gram, False, BLOCK_BYTES), _finish(spacing), "kept string, n_words long, n_removed long")
     return restored(found, docs, text, {text: F.col("kept"), "n_words": F.col("n_words"), "n_removed": F.col("n_removed")})
 
 

@@ -30,19 +30,23 @@ from fleetlens.llm.tables import blocks, order_id, rest
 
 #: (texts) -> symbols of all of them, and the offsets at which each text begins.
 Symbols = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
-#: Bytes of text in a block. A task holds one block's windows in memory, up to 20 bytes for each byte of text.
+#: Bytes of text in a block, at most. A task holds one block's windows in memory, up to 20 bytes for each byte of text.
 BLOCK_BYTES = 1 << 24
 _SENT = "part int, block int, kind int, gram binary, hash binary, doc binary, start binary"
 
 
 @dataclass(frozen=True)
 class Windows:
-    """What counts as a repeat: the window's length in symbols, the gram's, and whether one document can repeat itself."""
+    """What counts as a repeat: the window's length in symbols, the gram's, and whether one document can repeat itself.
+
+    ``block_bytes`` are the bytes of text that a task holds at a time, if less than BLOCK_BYTES.
+    """
 
     symbols: Symbols
     length: int
     gram: int
     within: bool
+    block_bytes: int = BLOCK_BYTES
 
 
 @dataclass
@@ -63,10 +67,10 @@ class Runs:
         return self.first - self.offsets[self.text]
 
 
-def blocks_for(docs: DataFrame, text: str) -> int:
+def blocks_for(docs: DataFrame, text: str, most: int | None = None) -> int:
     """Into how many blocks the texts are dealt: more for more text, so that a block stays small."""
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
-    return max(blocks(docs.sparkSession), -(-size // BLOCK_BYTES))
+    return max(blocks(docs.sparkSession), -(-size // (most or BLOCK_BYTES)))
 
 
 def runs(texts: list[bytes], how: Windows) -> Runs:
@@ -166,12 +170,14 @@ def repeated(docs: DataFrame, doc_id: str, text: str, how: Windows, finish: Call
     JSON. A window is earlier in a document with a smaller id or, with ``within``, further left in
     the same one. Rows that share an id count as one document; null ids come last.
     """
-    parts = blocks_for(docs, text)
+    most = min(how.block_bytes, BLOCK_BYTES)
+    texts_in = blocks_for(docs, text, most)
+    parts = max(blocks(docs.sparkSession), -(-texts_in * most // BLOCK_BYTES))  # windows are smaller than their texts
     key = order_id(doc_id)
     dealt = docs.select(
-        F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("block"), key.alias("doc"), F.col(f"`{text}`").cast("string").alias("text"),
+        F.pmod(F.xxhash64(key), F.lit(texts_in)).cast("int").alias("block"), key.alias("doc"), F.col(f"`{text}`").cast("string").alias("text"),
         rest(docs, text).alias("rest"),
-    ).repartition(parts, "block")
+    ).repartition(texts_in, "block")
 
     def send_runs(frame: pd.DataFrame) -> pd.DataFrame:
         ids, out = frame["doc"].to_numpy(np.int64), []
