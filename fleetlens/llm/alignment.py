@@ -22,7 +22,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,6 @@ from fleetlens.settings import run_dir
 BLOCK, RUN = 1 << 19, 1 << 16
 #: Links that are formed at a time.
 AT_ONCE = 1 << 21
-_loaded: dict[int, tuple[ByteLevel, "Pieces"]] = {}
 
 
 @dataclass
@@ -135,9 +134,9 @@ def tokenized(words: list[str], side: ByteLevel | Pieces) -> tuple[np.ndarray, n
 
 
 @cache
-def _written(side: ByteLevel | Pieces, signs: str) -> list[str]:
-    """Each id in digits behind the first sign, then each behind the second."""
-    return [f"{sign}{i}" for sign in signs for i in range(len(side.pieces))]
+def _written(size: int, signs: str) -> list[str]:
+    """Each id below ``size`` in digits behind the first sign, then each behind the second."""
+    return [f"{sign}{i}" for sign in signs for i in range(size)]
 
 
 class Words:
@@ -150,7 +149,7 @@ class Words:
         self.texts = [""] * len(words)
         self.found: list[tuple[np.ndarray, ...]] = []
         self.lengths = [np.array([len(p) for p in side.pieces], np.int64) for side in (first, second)]
-        self.signs = _written(first, ",;"), _written(second, ",|")
+        self.signs = _written(len(first.pieces), ",;"), _written(len(second.pieces), ",|")
         start, size = 0, np.cumsum([len(w) + 1 for w in words])
         while start < len(words):
             end = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + RUN, "right")))
@@ -229,12 +228,18 @@ def _block(ids: np.ndarray, texts: list[str | None], first: ByteLevel, second: P
 _WRITTEN = "block string, id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
 
 
+@lru_cache(maxsize=1)
+def _sides(definition: str, model: bytes) -> tuple[ByteLevel, Pieces]:
+    """Both tokenizers, loaded once in a process.
+
+    A task's function gets copies of the module's variables, so what is to outlive a task is kept behind a function.
+    """
+    return ByteLevel(definition), Pieces(model)
+
+
 def _blocks(definition: str, model: bytes):
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = hash((definition, model))
-        if key not in _loaded:
-            _loaded[key] = ByteLevel(definition), Pieces(model)
-        first, second = _loaded[key]
+        first, second = _sides(definition, model)
         for frame in frames:
             size = frame["text"].str.len().fillna(0).cumsum().to_numpy(np.int64) // BLOCK
             for _, rows in frame.groupby(size):

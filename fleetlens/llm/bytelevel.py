@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -49,17 +50,16 @@ class ByteLevel:
     def __init__(self, definition: str, special: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.slow = Tokenizer.from_str(definition)
-        self.slow.encode_special_tokens = not special
+        self.definition, self.as_special = definition, special
         parsed = json.loads(definition)
-        added = {t["content"] for t in parsed.get("added_tokens", ())}
+        numbers = {t["content"]: t["id"] for t in parsed.get("added_tokens", ())}
+        added = set(numbers)
         self.special = re.compile("|".join(map(re.escape, added)) if special and added else "(?!)")
         signs, vocabulary = _bytes_by_sign(), parsed["model"]["vocab"]
         #: The bytes of each id.
-        self.pieces = [b""] * self.slow.get_vocab_size()
-        for piece, i in self.slow.get_vocab().items():
+        self.pieces = [b""] * (max([*vocabulary.values(), *numbers.values()]) + 1)
+        for piece, i in (vocabulary | numbers).items():
             self.pieces[i] = piece.encode() if piece in added else bytes(signs[c] for c in piece)
         merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in parsed["model"]["merges"]]
         ids = [vocabulary[m] for m in merges]
@@ -70,6 +70,15 @@ class ByteLevel:
             ranks = {self.pieces[i]: i for p, i in vocabulary.items() if p not in added}
             self.fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def slow(self):
+        """The tokenizers library's own encoder. Few texts need it, and it takes much memory, so it is made at the first of them."""
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_str(self.definition)
+        slow.encode_special_tokens = not self.as_special
+        return slow
+
     def encode(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit numbers."""
         if self.fast is None or self.special.search(text):

@@ -7,7 +7,9 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from fleetlens.llm import alignment
 from fleetlens.llm.alignment import Sparse
@@ -103,3 +105,13 @@ def test_a_block_holds_half_a_million_characters():
     rows = pd.DataFrame({"id": range(20), "text": ["the cat sat " * 8000] * 20})
     sizes = [len(f) - 1 for f in of([rows])]  # besides the row for the block's pairs
     assert len(sizes) == 4 and max(sizes) == 6 and sum(sizes) == 20
+
+
+def test_tokenizers_are_loaded_once_for_all_tasks_of_a_process(monkeypatch):
+    loaded, plain = [], alignment.ByteLevel.__init__
+    monkeypatch.setattr(alignment.ByteLevel, "__init__", lambda self, *a: loaded.append(self) or plain(self, *a))
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        sent = cloudpickle.dumps(alignment._blocks(first.read(), second.read()))
+    for _ in range(3):  # each task gets a copy of its function
+        assert len(list(cloudpickle.loads(sent)(iter([pd.DataFrame({"id": ["1"], "text": ["a cat"]})])))) == 1
+    assert len(loaded) <= 1
