@@ -34,7 +34,9 @@ SPACE = "▁"
 BLOCK, RUN = 1 << 22, 1 << 18
 #: Characters of words whose ids are kept from one block to the next; with more, all are forgotten.
 KNOWN = 1 << 23
-_compiled: dict[int, "Transducer"] = {}
+#: Slots for answers about pairs of pieces, a prime number.
+SLOTS = 1048573
+_compiled: dict[int, "Transducer"] = {}  # the last model
 
 
 def _merges(text: str, scores: dict[str, float]) -> Iterator[tuple[float, str, str]]:
@@ -66,6 +68,7 @@ class Transducer:
         self._number = {s: i for i, s in enumerate(self.symbols)}
         unknown = min(self.scores.values(), default=0) - 10
         self.weights = np.array([-self.scores.get(s, unknown) for s in self.symbols], np.float64)
+        self.known = np.array([self.ids.get(s, -1) for s in self.symbols], np.int32)
         self._compile_arcs()
         if self.by_merges:
             self._compile_merges()
@@ -109,6 +112,7 @@ class Transducer:
                   if p[:i] in self._number and p[i:] in self._number}
         self.joints = np.array(sorted(joined), np.int64)
         self.joint_scores = np.array([joined[k] for k in self.joints.tolist()], np.float64)
+        self._answers = np.full(SLOTS, -1, np.int64)
 
     @classmethod
     def load(cls, path: str) -> Transducer:
@@ -136,14 +140,20 @@ class Transducer:
         normal = self._model.normalize(text)
         return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal) if self.by_word else [normal] if normal else []
 
-    def _joined(self, start: np.ndarray, end: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Pairs of symbols in a row somewhere in the lattice whose merging would join parts of both, in order."""
-        by_end = np.argsort(end, kind="stable")
-        low, high = (np.searchsorted(end[by_end], start, side) for side in ("left", "right"))
-        before = by_end[np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())]
-        left, right = symbol[before], np.repeat(symbol, high - low)
-        both = (left >= 0) & (right >= 0)
-        pairs = np.unique(left[both] * len(self.symbols) + right[both])
+    def _joined(self, pairs: np.ndarray) -> np.ndarray:
+        """For pairs of symbols in a row whether merging would join parts of both; answers are kept, one to a slot."""
+        slot = pairs % SLOTS
+        kept = self._answers[slot]
+        out, new = kept & 1 == 1, np.flatnonzero(kept >> 1 != pairs)
+        if len(new):
+            asked, place = np.unique(pairs[new], return_inverse=True)
+            found = self._merged(asked)
+            self._answers[asked % SLOTS] = asked << 1 | found
+            out[new] = found[place]
+        return out
+
+    def _merged(self, pairs: np.ndarray) -> np.ndarray:
+        """As ``_joined``, from the merges themselves."""
         left, right = np.divmod(pairs, len(self.symbols))
         out = np.zeros(len(pairs), bool)
         (lasts, last_above, last_below), (firsts, first_above, first_below) = self.edges[1], self.edges[0]
@@ -157,7 +167,7 @@ class Transducer:
                 x, y = left[at], right[at]
                 # Of merges with one score the left one goes first: those of the left symbol, then this one.
                 out[at] |= (last_above[i, x] >= score) & (last_below[i, x] < score) & (first_above[j, y] > score) & (first_below[j, y] <= score)
-        return pairs[out]
+        return out
 
     def _lattice(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, symbol) of every symbol in the input; -1 for characters without one. ``ends`` has each place's word end."""
@@ -186,7 +196,7 @@ class Transducer:
         first = np.cumsum(sizes) - sizes
         start, end, symbol = self._lattice(codes, np.repeat(first + sizes, sizes))
         of = np.repeat(first, sizes)[start]
-        order = np.lexsort((start, end, end - of))  # by the distance from the word's start; longer ones first
+        order = np.lexsort((start, (end - of) * (len(codes) + 1) + end))  # by the distance from the word's start; longer ones first
         start, end, symbol, step = start[order], end[order], symbol[order], (end - of)[order]
         # Nodes lie between characters; each word has one more of them than characters.
         word = np.repeat(np.arange(len(words)), sizes)[start]
@@ -194,18 +204,18 @@ class Transducer:
         nodes = len(codes) + len(words)
         least, last, back = np.full(nodes, np.inf), np.full(nodes, -2), np.zeros(nodes, np.int64)  # -2: a word's start
         least[first + np.arange(len(words))] = 0
-        joined = np.append(self._joined(start, end, symbol), np.iinfo(np.int64).max) if self.by_merges else None
         cuts = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1], [True]))) if len(step) else np.zeros(1, np.int64)
         for a, b in zip(cuts, cuts[1:]):
             s, e, x = start[a:b], end[a:b], symbol[a:b]
             total = least[s]
             if self.by_merges:
-                pair = np.where((last[s] >= 0) & (x >= 0), last[s] * len(self.symbols) + x, -1)
-                total[joined[np.searchsorted(joined, pair)] == pair] = np.inf
+                both = np.flatnonzero((last[s] >= 0) & (x >= 0))
+                total[both[self._joined(last[s[both]] * len(self.symbols) + x[both])]] = np.inf
             else:
                 total = total + np.where(x >= 0, self.weights[x], self.weights.max() + 10)
-            best = np.lexsort((np.arange(b - a), total, e))
-            best = best[np.concatenate(([True], e[best][1:] != e[best][:-1]))]
+            node = np.flatnonzero(np.concatenate(([True], e[1:] != e[:-1])))
+            best = np.flatnonzero(total == np.repeat(np.minimum.reduceat(total, node), np.diff(node, append=b - a)))
+            best = best[np.concatenate(([True], e[best[1:]] != e[best[:-1]]))]  # of equal ones the longest
             least[e[best]], last[e[best]], back[e[best]] = total[best], x[best], s[best]
         at, owner, path = first + sizes + np.arange(len(words)), np.arange(len(words)), []
         while len(at):
@@ -215,8 +225,7 @@ class Transducer:
         owner, node, symbol = map(np.concatenate, zip(*path))
         order = np.argsort(node, kind="stable")
         owner, node, symbol = owner[order], node[order], symbol[order]
-        known = np.array([self.ids.get(s, -1) for s in self.symbols])
-        ids = np.where(symbol >= 0, known[symbol], -1).astype(np.int32)
+        ids = np.where(symbol >= 0, self.known[symbol], np.int32(-1))
         byte_wise = np.flatnonzero(ids < 0)
         if len(byte_wise):
             spelled = [[self.single[b] for b in chr(c).encode("utf-8", "surrogatepass")] for c in codes[node[byte_wise] - owner[byte_wise]].tolist()]
@@ -264,6 +273,17 @@ class Transducer:
         return text.replace(SPACE, " ")[1:]
 
 
+def _transducer(name: int, parts: tuple) -> Transducer:
+    """The model of these parts, compiled once in a process.
+
+    A task's function gets copies of the module's variables, so what is to outlive a task is kept behind a function.
+    """
+    if name not in _compiled:
+        _compiled.clear()
+        _compiled[name] = Transducer(*parts)
+    return _compiled[name]
+
+
 def encoded(docs: DataFrame, model: Transducer, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_ids, ids, lossless) for each row; ``lossless`` tells whether decoding gives back the text.
 
@@ -275,7 +295,7 @@ def encoded(docs: DataFrame, model: Transducer, doc_id: str = "doc_id", text: st
     name = hash((tuple(model.ids.items()), tuple(model.scores.items()), model.normaliser))
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = _compiled.get(name) or _compiled.setdefault(name, Transducer(*parts))
+        own = _transducer(name, parts)
         for frame in frames:
             for _, rows in frame.groupby(frame["text"].str.len().cumsum().to_numpy(np.int64) // BLOCK):
                 ids = own.encode_all(rows["text"].tolist())

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 
-#: Blanks at which texts are cut into words.
-_BLANK = re.compile(r"(?<=\S) (?=\S)")
+#: Blanks at which texts are cut into words. The pattern begins with the blank itself, which is found faster.
+_BLANK = re.compile(r" (?<=\S )(?=\S)")
 
 
 def split(text: str) -> list[str]:

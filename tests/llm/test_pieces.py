@@ -47,3 +47,19 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, "a ▁"), (3, "x" * 50000)], "doc_id long, text string").selectExpr("*", "0 as ids")
     got = {r.doc_id: (r.n_ids > 0, r.lossless) for r in encoded(docs, Transducer.load(FILE)).collect()}
     assert got == {1: (False, True), None: (True, False), 3: (True, True)}
+
+
+def test_pairs_of_pieces_are_judged_once(monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN", 1)  # words are composed again each time
+    model, judged = Transducer.load(FILE), []
+    plain = model._merged
+    monkeypatch.setattr(model, "_merged", lambda pairs: judged.extend(pairs.tolist()) or plain(pairs))
+    first, known = model.encode("the cat and another dog").tolist(), len(judged)
+    assert model.encode("the cat and another dog").tolist() == first and 0 < known == len(judged) == len(set(judged))
+
+
+def test_answers_that_share_a_slot(monkeypatch):
+    monkeypatch.setattr(pieces, "SLOTS", 3)
+    model, library = Transducer.load(FILE), SentencePieceProcessor(model_file=FILE)
+    for text in ("the cat and another dog", "another cation, then the others", "the cat and another dog"):
+        assert model.encode(text).tolist() == library.encode(text)
